@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fidelis.functions.rounding import div_round_half_even
 from fidelis.operators.cleaning import CHANNEL_SCOPES
 from fidelis.operators.joins import broadcast_if_small
-from fidelis.operators.periods import calendar_year, in_period, period_bounds, tag_periods
+from fidelis.operators.periods import calendar_year, in_period, tag_periods
 from fidelis.operators.quantiles import QUARTILES, exact_quantiles
 
 KPI_NAMES = ["enrolled", "active", "average_ticket", "units_per_ticket", "spend_per_customer"]
@@ -230,7 +230,8 @@ def approx_amount_quartiles(sales: DataFrame, periods: DataFrame, accuracy: int
 
 def summary_wide(summary: DataFrame, periods: DataFrame) -> DataFrame:
     """Statistic rows by period columns: all_dates, then p<period> for each period."""
-    names = [r["period"] for r in period_bounds(periods).select("period").orderBy("_start", "period").collect()]
+    # Whole years first, then partial periods, each in name order.
+    names = sorted((r["period"] for r in periods.select("period").distinct().collect()), key=lambda n: (len(n), n))
     order = [ALL_DATES, *names]
     long = summary.unpivot("period", SUMMARY_STATISTICS, "statistic", "value")
     stats = summary.sparkSession.createDataFrame(

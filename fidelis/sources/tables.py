@@ -56,6 +56,11 @@ def _commits_dir(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/_commits"
 
 
+def new_version() -> str:
+    """A fresh, time-ordered version name."""
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_committed(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of table ``name`` under ``root``, then commit it.
 
@@ -64,7 +69,7 @@ def write_committed(df: DataFrame, root: str, name: str, partition_by: list[str]
     Readers of :func:`read_committed` see the newest committed version only.
     Returns the version folder.
     """
-    version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = new_version()
     path = f"{root.rstrip('/')}/{name}/{version}"
     writer = df.write.mode("errorifexists")
     if partition_by:
