@@ -483,22 +483,3 @@ UNION ALL SELECT 'receipts', 'date_unparsed', count(*) FILTER (WHERE NOT idn AND
 UNION ALL SELECT 'receipts', 'amount_unparsed', count(*) FILTER (WHERE NOT idn AND NOT ib AND """ + _parse_amount("amount") + """ IS NULL) FROM rc
 UNION ALL SELECT 'receipts', 'rows_kept', count(*) FILTER (WHERE NOT idn AND NOT ib) FROM rc
 """
-
-STREAMING_MONTHLY_REVENUE_SQL = "WITH " + CLEAN_CTES + """
-SELECT date_trunc('month', ticket_date)::DATE AS month, count(*) AS tickets, sum(amount)::DECIMAL(18,2) AS revenue
-FROM sales WHERE ticket_date IS NOT NULL GROUP BY 1
-"""
-
-INCREMENTAL_RECEIPT_LOAD_SQL = RECEIPT_CURRENT_STATE_SQL
-
-READ_MEMBERS_CSV_SQL = """
-SELECT customer_id, nullif(gender, 'NA') AS gender, age, nullif(signup_channel, 'NA') AS signup_channel,
-       nullif(signup_date, 'NA') AS signup_date, nullif(country, 'NA') AS country
-FROM loyalty_members
-"""
-
-READ_RECEIPTS_CSV_SQL = """
-SELECT ticket_id, customer_id, nullif(ticket_date, 'NA') AS ticket_date, nullif(channel, 'NA') AS channel,
-       nullif(amount, 'NA') AS amount, items, exported_at
-FROM receipts
-"""

@@ -47,6 +47,8 @@ def _read_export(
         .option("nullValue", null_token)
         .option("emptyValue", "")
         .option("encoding", encoding)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", False)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
