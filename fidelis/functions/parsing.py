@@ -10,26 +10,51 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading day/month/year with a one- or two-digit day and month and a
-# four-digit year; whatever follows the year (such as " 0:00:00") is ignored.
-DAY_FIRST_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})"
-
-# A plain decimal number once commas have become points.
-PLAIN_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _all_digits(c: Column) -> Column:
+    return F.translate(c, "0123456789", "") == ""
+
+
 def parse_day_first_date(text: Column | str) -> Column:
     """Day-first text to a date; NULL unless it starts with a real calendar date.
 
-    ``05/08/2021 0:00:00`` and ``5/8/2021`` give 2021-08-05, while
+    The text must begin with a one- or two-digit day, a one- or two-digit
+    month and a four-digit year separated by ``/``; anything after the year
+    is ignored. ``05/08/2021 0:00:00`` and ``5/8/2021`` give 2021-08-05, while
     ``31/02/2022``, two-digit years, ISO dates, blanks and NULL give NULL.
+
+    Built from byte-level string functions and integer calendar checks only:
+    Catalyst copies this expression into pushed-down date filters, where no
+    common-subexpression elimination applies, so it must stay cheap.
     """
-    head = F.regexp_extract(_col(text), DAY_FIRST_PATTERN, 0)
-    return F.try_to_date(F.nullif(head, F.lit("")), "d/M/yyyy")
+    s = _col(text)
+    day_txt = F.substring_index(s, "/", 1)
+    upto_month = F.substring_index(s, "/", 2)
+    month_txt = F.substring_index(upto_month, "/", -1)
+    year_txt = F.substr(s, F.length(upto_month) + 2, F.lit(4))
+    shaped = (
+        (F.length(upto_month) < F.length(s))
+        & (F.length(day_txt) >= 1)
+        & (F.length(day_txt) <= 2)
+        & _all_digits(day_txt)
+        & (F.length(month_txt) >= 1)
+        & (F.length(month_txt) <= 2)
+        & _all_digits(month_txt)
+        & (F.length(year_txt) == 4)
+        & _all_digits(year_txt)
+    )
+    day = day_txt.try_cast("int")
+    month = month_txt.try_cast("int")
+    year = year_txt.try_cast("int")
+    # Clamped so that make_date never sees an impossible month or year; the
+    # real checks follow.
+    first = F.make_date(F.greatest(year, F.lit(1)), F.least(F.greatest(month, F.lit(1)), F.lit(12)), F.lit(1))
+    valid = shaped & (month >= 1) & (month <= 12) & (year >= 1) & (day >= 1) & (day <= F.dayofmonth(F.last_day(first)))
+    return F.when(valid, F.date_add(first, day - 1))
 
 
 def parse_decimal_comma(text: Column | str, precision: int = 18, scale: int = 2) -> Column:
@@ -37,7 +62,18 @@ def parse_decimal_comma(text: Column | str, precision: int = 18, scale: int = 2)
 
     Every comma becomes a point; the result must then be a plain number
     (optional minus, digits, optional point and digits), else NULL. A
-    thousands point as in ``1.234,56`` therefore gives NULL.
+    thousands point as in ``1.234,56`` therefore gives NULL. The shape is
+    checked on the text left after removing digits, without a regex.
     """
     dotted = F.translate(_col(text), ",", ".")
-    return F.when(dotted.rlike(PLAIN_NUMBER_PATTERN), dotted.try_cast(f"decimal({precision},{scale})"))
+    rest = F.translate(dotted, "0123456789", "")
+    plain = (
+        rest.isin("", ".", "-", "-.")
+        & (~rest.startswith("-") | dotted.startswith("-"))
+        & ~dotted.startswith(".")
+        & ~dotted.startswith("-.")
+        & ~dotted.endswith(".")
+        & (dotted != "-")
+        & (dotted != "")
+    )
+    return F.when(plain, dotted.try_cast(f"decimal({precision},{scale})"))

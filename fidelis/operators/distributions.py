@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fidelis.operators.materialize import materialize
 from fidelis.operators.quantiles import QUARTILES, exact_quantiles
 
 SIX = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -17,8 +18,8 @@ SIX = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 def gap_boxplot(history: DataFrame, coef: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and outlier counts of the non-null ``gap_days``."""
-    gaps = history.select(F.col("gap_days")).filter(F.col("gap_days").isNotNull())
-    q = exact_quantiles(gaps, "gap_days", QUARTILES)
+    gaps = materialize(history.select(F.col("gap_days")).filter(F.col("gap_days").isNotNull()), "gaps")
+    q = exact_quantiles(gaps, "gap_days", QUARTILES, materialize_input=False)
     q = q.withColumn("_iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - F.lit(coef) * F.col("_iqr")
     hi = F.col("q3") + F.lit(coef) * F.col("_iqr")
@@ -70,7 +71,7 @@ def histogram(values: DataFrame, column: str, bins: int = 20) -> DataFrame:
     Empty bins are listed. Constant input gives one bin [v, v].
     """
     v = F.col(column).cast("double")
-    vals = values.select(v.alias("_v")).filter(F.col("_v").isNotNull())
+    vals = materialize(values.select(v.alias("_v")).filter(F.col("_v").isNotNull()), "histogram-input")
     rng = vals.agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
     width = round_bin_width(F.col("_max") - F.col("_min"), bins)
     edges = rng.select(
@@ -128,9 +129,10 @@ def profile_columns(
     """(column_name, statistic, value): six statistics and NULL count for numbers and dates
     (dates as days since 1970-01-01), true/false/NULL counts for flags.
 
-    The table is read in one unpivoted stream, so each statistic is one
-    grouped aggregate over all columns at once.
+    The needed columns are written once to the shared folder; each statistic
+    is then one grouped aggregate over the unpivoted columns.
     """
+    df = materialize(df.select(*numeric, *dates, *flags), "profile-input")
     numeric_cols = [F.col(c).cast("double").alias(c) for c in numeric] + [
         F.unix_date(F.col(c)).cast("double").alias(c) for c in dates
     ]
@@ -142,7 +144,7 @@ def profile_columns(
         F.max("value").alias("max"),
         F.count_if(F.col("value").isNull()).cast("double").alias("nulls"),
     )
-    q = exact_quantiles(long, "value", SIX, ["column_name"])
+    q = exact_quantiles(long, "value", SIX, ["column_name"], materialize_input=False)
     wide = simple.join(q, "column_name", "left")
     stats = ["min", "q1", "median", "mean", "q3", "max", "nulls"]
     out = wide.unpivot("column_name", stats, "statistic", "value")

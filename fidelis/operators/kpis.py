@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fidelis.functions.rounding import div_round_half_even
 from fidelis.operators.cleaning import CHANNEL_SCOPES
 from fidelis.operators.joins import broadcast_if_small
+from fidelis.operators.materialize import materialize
 from fidelis.operators.periods import calendar_year, in_period, tag_periods
 from fidelis.operators.quantiles import QUARTILES, exact_quantiles
 
@@ -62,28 +63,67 @@ def approx_active_customers(sales: DataFrame, periods: DataFrame, rsd: float = 0
     )
 
 
-def ticket_stats(sales: DataFrame, periods: DataFrame) -> DataFrame:
-    """Per period: average ticket and units per ticket, both rounded half to even at 2 places."""
-    tagged = tag_periods(sales.select("ticket_date", "amount", "items"), periods, "ticket_date")
-    sums = tagged.groupBy("period").agg(
+def period_sales_kpis(sales: DataFrame, periods: DataFrame) -> DataFrame:
+    """Every sales-based KPI of every period from one pass over the sales.
+
+    Rows are tagged with their periods and scopes (all, store, online) and
+    reduced to one row per (period, scope, customer), map-side first, then
+    to one row per (period, scope). Returns one row per period: active,
+    average_ticket, units_per_ticket, spend_per_customer, spend_store and
+    spend_online, NULL where a scope has no rows (active is then 0).
+    """
+    rows = sales.select("customer_id", "ticket_date", "signup_date", "channel", "amount", "items")
+    scoped = _scoped(tag_periods(rows, periods, "ticket_date"))
+    per_customer = scoped.groupBy("period", "scope", "customer_id").agg(
         F.sum(_cents()).alias("_cents"),
+        F.sum("amount").alias("_amount"),
         F.count("amount").alias("_n_amount"),
         F.sum(F.col("items") * 100).alias("_items100"),
         F.count("items").alias("_n_items"),
+        F.bool_or(in_period("signup_date")).alias("_enrolled_here"),
+    )
+    per_scope = per_customer.groupBy("period", "scope").agg(
+        F.sum("_cents").alias("_cents"),
+        F.sum("_n_amount").alias("_n_amount"),
+        F.sum("_items100").alias("_items100"),
+        F.sum("_n_items").alias("_n_items"),
+        F.count_if(F.col("_enrolled_here")).alias("_active"),
+        F.bround(F.avg(F.col("_amount").cast("double") / F.col("_n_amount")), 2).alias("_spend"),
+    )
+
+    def scope(name: str, col: str) -> F.Column:
+        return F.max(F.when(F.col("scope") == name, F.col(col)))
+
+    wide = per_scope.groupBy("period").agg(
+        scope("all", "_active").alias("active"),
+        (div_round_half_even(scope("all", "_cents"), scope("all", "_n_amount")) / 100).cast("double").alias("average_ticket"),
+        (div_round_half_even(scope("all", "_items100"), scope("all", "_n_items")) / 100).cast("double").alias("units_per_ticket"),
+        scope("all", "_spend").alias("spend_per_customer"),
+        scope("store", "_spend").alias("spend_store"),
+        scope("online", "_spend").alias("spend_online"),
     )
-    return _periods_only(periods).join(sums, "period", "left").select(
+    return _periods_only(periods).join(wide, "period", "left").select(
         "period",
-        (div_round_half_even("_cents", "_n_amount") / 100).cast("double").alias("average_ticket"),
-        (div_round_half_even("_items100", "_n_items") / 100).cast("double").alias("units_per_ticket"),
+        F.coalesce(F.col("active"), F.lit(0)).cast("long").alias("active"),
+        "average_ticket",
+        "units_per_ticket",
+        "spend_per_customer",
+        "spend_store",
+        "spend_online",
     )
 
 
+def ticket_stats(sales: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per period: average ticket and units per ticket, both rounded half to even at 2 places."""
+    return period_sales_kpis(sales, periods).select("period", "average_ticket", "units_per_ticket")
+
+
 def average_ticket(sales: DataFrame, periods: DataFrame) -> DataFrame:
-    return ticket_stats(sales, periods).select("period", "average_ticket")
+    return period_sales_kpis(sales, periods).select("period", "average_ticket")
 
 
 def units_per_ticket(sales: DataFrame, periods: DataFrame) -> DataFrame:
-    return ticket_stats(sales, periods).select("period", "units_per_ticket")
+    return period_sales_kpis(sales, periods).select("period", "units_per_ticket")
 
 
 def _scoped(rows: DataFrame) -> DataFrame:
@@ -128,24 +168,10 @@ def spend_report(sales: DataFrame, year: int = 2022) -> DataFrame:
 
 
 def period_kpi_table(members: DataFrame, sales: DataFrame, periods: DataFrame) -> DataFrame:
-    """All period KPIs side by side, one row per period."""
-    spend = (
-        spend_per_customer_by_channel(sales, periods)
-        .groupBy("period")
-        .pivot("scope", SCOPES)
-        .agg(F.first("spend_per_customer"))
-        .select(
-            "period",
-            F.col("all").alias("spend_per_customer"),
-            F.col("store").alias("spend_store"),
-            F.col("online").alias("spend_online"),
-        )
-    )
+    """All period KPIs side by side, one row per period: one pass over members, one over sales."""
     return (
         enrolled_customers(members, periods)
-        .join(active_customers(sales, periods), "period")
-        .join(ticket_stats(sales, periods), "period")
-        .join(spend, "period", "left")
+        .join(period_sales_kpis(sales, periods), "period")
         .select(
             "period",
             "enrolled",
@@ -198,13 +224,13 @@ def _summary(sales: DataFrame, periods: DataFrame, column: str) -> DataFrame:
     rows = sales.select("ticket_date", F.col(column).alias("_x"))
     tagged = tag_periods(rows, periods, "ticket_date").select("period", "_x")
     everything = rows.select(F.lit(ALL_DATES).alias("period"), "_x")
-    stacked = tagged.unionByName(everything)
+    stacked = materialize(tagged.unionByName(everything), f"{column}-summary")
     simple = stacked.groupBy("period").agg(
         F.min("_x").cast("double").alias("min"),
         (F.sum("_x").cast("double") / F.count("_x")).alias("mean"),
         F.max("_x").cast("double").alias("max"),
     )
-    quartiles = exact_quantiles(stacked, "_x", QUARTILES, ["period"])
+    quartiles = exact_quantiles(stacked, "_x", QUARTILES, ["period"], materialize_input=False)
     return simple.join(quartiles, "period", "left").select("period", *SUMMARY_STATISTICS)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fidelis.operators.joins import broadcast_if_small
+from fidelis.operators.materialize import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -27,6 +28,7 @@ def exact_quantiles(
     probs: dict[str, float],
     by: list[str] | tuple[str, ...] = (),
     accuracy: int = SKETCH_ACCURACY,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``by``.
 
@@ -36,6 +38,8 @@ def exact_quantiles(
     about ``8 / accuracy`` of the ranks around each target reach the final,
     ordered step, so hot groups and many distinct values stay cheap.
     The grouping ``by`` is meant for few groups, such as periods or segments.
+    With ``materialize_input`` the narrow (group, value) input is written to
+    the shared folder first, so the two passes do not recompute ``df``.
     """
     by = list(by)
     names = list(probs)
@@ -45,6 +49,8 @@ def exact_quantiles(
     highs = [min(1.0, p + margin) for p in ps]
     k = len(ps)
     base = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    if materialize_input:
+        base = materialize(base, "quantile-input")
     sketch = base.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", lows + highs, accuracy).alias("_b"),

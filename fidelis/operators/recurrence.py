@@ -43,32 +43,62 @@ def add_recurrence(rows: DataFrame) -> DataFrame:
         "_copies", F.count(F.lit(1)).over(by_key)
     )
 
-    days = rows.groupBy("customer_id", "ticket_date").agg(
+    # Day level: first and last ticket of each (customer, day), aggregated
+    # map-side from the shuffled rows, then one small window per customer.
+    days = numbered.groupBy("customer_id", "ticket_date").agg(
         F.min("ticket_id").alias("_first_t"), F.max("ticket_id").alias("_last_t")
     )
     by_customer = Window.partitionBy("customer_id").orderBy("ticket_date")
+    month = F.trunc("ticket_date", "month")
+    next_day = F.lead("ticket_date").over(by_customer)
     days = days.select(
         "customer_id",
         "ticket_date",
         "_first_t",
         "_last_t",
         F.datediff("ticket_date", F.lag("ticket_date").over(by_customer)).alias("_day_gap"),
-        F.lead("ticket_date").over(by_customer).alias("_next_day"),
-    )
-    month = F.trunc("ticket_date", "month")
-    day_flag = F.when(
-        F.col("_next_day").isNotNull(), F.trunc("_next_day", "month") == F.add_months(month, 1)
+        F.when(next_day.isNotNull(), F.trunc(next_day, "month") == F.add_months(month, 1)).alias("_day_flag"),
     )
-    first_marks = days.select(
-        "customer_id", "ticket_date", F.col("_first_t").alias("ticket_id"), F.lit(True).alias("_is_first"), "_day_gap"
+    # One mark per (customer, day, ticket) that opens or closes a day.
+    marks = (
+        days.select(
+            "customer_id",
+            "ticket_date",
+            F.explode(
+                F.array(
+                    F.struct(
+                        F.col("_first_t").alias("ticket_id"),
+                        F.lit(True).alias("_is_first"),
+                        F.lit(False).alias("_is_last"),
+                        F.col("_day_gap").alias("_gap"),
+                        F.lit(None).cast("boolean").alias("_flag"),
+                    ),
+                    F.struct(
+                        F.col("_last_t").alias("ticket_id"),
+                        F.lit(False).alias("_is_first"),
+                        F.lit(True).alias("_is_last"),
+                        F.lit(None).cast("int").alias("_gap"),
+                        F.col("_day_flag").alias("_flag"),
+                    ),
+                )
+            ).alias("_m"),
+        )
+        .select("customer_id", "ticket_date", "_m.*")
+        .groupBy(*KEY)
+        .agg(
+            F.bool_or("_is_first").alias("_is_first"),
+            F.bool_or("_is_last").alias("_is_last"),
+            F.max("_gap").alias("_gap"),
+            F.max(F.when(F.col("_is_last"), F.col("_flag").cast("int"))).alias("_flag"),
+        )
     )
-    last_marks = days.select(
-        "customer_id", "ticket_date", F.col("_last_t").alias("ticket_id"), F.lit(True).alias("_is_last"),
-        day_flag.alias("_day_flag"),
+    # The big side is already hash-partitioned on KEY by the numbering window,
+    # so only the marks move for this join.
+    marked = numbered.join(marks, KEY, "left")
+    gap = F.when(F.col("_is_first") & (F.col("_copy") == 1), F.col("_gap")).otherwise(F.lit(0))
+    flag = F.when(F.col("_is_last") & (F.col("_copy") == F.col("_copies")), F.col("_flag") == 1).otherwise(
+        F.lit(False)
     )
-    marked = numbered.join(first_marks, KEY, "left").join(last_marks, KEY, "left")
-    gap = F.when(F.col("_is_first") & (F.col("_copy") == 1), F.col("_day_gap")).otherwise(F.lit(0))
-    flag = F.when(F.col("_is_last") & (F.col("_copy") == F.col("_copies")), F.col("_day_flag")).otherwise(F.lit(False))
     return marked.select(
         *rows.columns,
         month.alias("month"),

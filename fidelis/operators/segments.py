@@ -17,8 +17,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fidelis.operators.quantiles import exact_quantiles
 from fidelis.operators.joins import broadcast_if_small
+from fidelis.operators.materialize import materialize
+from fidelis.operators.quantiles import exact_quantiles
 
 FEATURES = ["recency_days", "frequency", "total_spend"]
 Z_FEATURES = ["z_recency", "z_frequency", "z_spend"]
@@ -179,8 +180,9 @@ def customer_segmentation(features: DataFrame, seeds: tuple[int, ...] = (7, 11,
     Returns (customer_id, segment, recency_days, frequency, total_spend, cltv)
     and the model with its scaling statistics.
     """
+    features = materialize(features, "segment-features")
     stats = feature_stats(features)
-    scaled = scale_features(features, stats)
+    scaled = materialize(scale_features(features, stats), "segment-scaled")
     model, cost = kmeans_fit(scaled, 4, seeds, partitions=partitions)
     clustered = assign_to_model(scaled, model).join(features, "customer_id")
     means = clustered.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in FEATURES])

@@ -20,6 +20,7 @@ from fidelis.operators import (
     segments,
     value,
 )
+from fidelis.operators.materialize import materialize
 from fidelis.plans.context import Analysis, default_output_dir
 from fidelis.sources.tables import new_version, read_committed, write_committed
 
@@ -292,7 +293,7 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_centres(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    scaled = segments.scale_features(Analysis(spark, data_dir).features)
+    scaled = materialize(segments.scale_features(materialize(Analysis(spark, data_dir).features, "features")), "scaled")
     model, _ = segments.kmeans_fit(scaled)
     root = output_dir or default_output_dir(spark)
     model.save(f"{root}/models/kmeans_centres/{new_version()}")
