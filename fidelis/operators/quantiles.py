@@ -34,9 +34,11 @@ def exact_quantiles(
 
     Returns one row per group with a non-null value: the ``by`` columns and
     one double column per entry of ``probs``. Two passes over ``df``: one to
-    build the sketch, one to count ranks. Only values inside a bracket of
-    about ``8 / accuracy`` of the ranks around each target reach the final,
-    ordered step, so hot groups and many distinct values stay cheap.
+    build the sketch, one to count ranks. Only the distinct values inside a
+    bracket of about ``8 / accuracy`` of the ranks around each target reach
+    the final, ordered step; values outside it are reduced map-side to a
+    count and the one value nearest the bracket. Hot groups and many
+    distinct values therefore stay cheap.
     The grouping ``by`` is meant for few groups, such as periods or segments.
     With ``materialize_input`` the narrow (group, value) input is written to
     the shared folder first, so the two passes do not recompute ``df``.
@@ -84,17 +86,26 @@ def exact_quantiles(
     )
     targets = broadcast_if_small(targets)
     joined = base.join(targets, by) if by else base.crossJoin(targets)
-    near = joined.filter(F.col("_v") <= F.col("_hi")).withColumn(
-        "_key", F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))
+    # Zone 0 holds values below the bracket, 1 those inside, 2 those above.
+    # Only zone 1 keeps its distinct values; zones 0 and 2 keep their count
+    # and the value nearest the bracket, since an interpolation rank can
+    # fall one place outside a bracket taken on a small group.
+    v = F.col("_v")
+    zone = F.when(v < F.col("_lo"), 0).when(v <= F.col("_hi"), 1).otherwise(2)
+    near = joined.withColumn("_zone", zone).withColumn("_key", F.when(F.col("_zone") == 1, v))
+    counts = near.groupBy(*by, "_qi", "_k1", "_k2", "_frac", "_zone", "_key").agg(
+        F.count(F.lit(1)).alias("_c"), F.max("_v").alias("_vmax"), F.min("_v").alias("_vmin")
     )
-    counts = near.groupBy(*by, "_qi", "_k1", "_k2", "_frac", "_key").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*by, "_qi").orderBy(F.col("_key").asc_nulls_first()).rowsBetween(
+    w = Window.partitionBy(*by, "_qi").orderBy("_zone", "_key").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ranked = counts.withColumn("_cum", F.sum("_c").over(w)).filter(F.col("_key").isNotNull())
+    value_at = (
+        F.when(F.col("_zone") == 0, F.col("_vmax")).when(F.col("_zone") == 1, F.col("_key")).otherwise(F.col("_vmin"))
+    )
+    ranked = counts.withColumn("_cum", F.sum("_c").over(w)).withColumn("_x", value_at)
     resolved = ranked.groupBy(*by, "_qi").agg(
-        F.min(F.when(F.col("_cum") >= F.col("_k1"), F.col("_key"))).alias("_x1"),
-        F.min(F.when(F.col("_cum") >= F.col("_k2"), F.col("_key"))).alias("_x2"),
+        F.min(F.when(F.col("_cum") >= F.col("_k1"), F.col("_x"))).alias("_x1"),
+        F.min(F.when(F.col("_cum") >= F.col("_k2"), F.col("_x"))).alias("_x2"),
         F.first("_frac").alias("_frac"),
     )
     q = F.col("_x1") + F.col("_frac") * (F.col("_x2") - F.col("_x1"))
