@@ -31,6 +31,11 @@ RECEIPT_COLUMNS = [
 ]
 
 
+# A value no export contains, so that the CSV parser itself never turns text
+# into NULL; the null token is then applied per column.
+_NO_NULL_TOKEN = "\u0000"
+
+
 def _read_export(
     spark: SparkSession,
     path: str,
@@ -44,7 +49,7 @@ def _read_export(
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", null_token)
+        .option("nullValue", _NO_NULL_TOKEN)
         .option("emptyValue", "")
         .option("encoding", encoding)
         .option("ignoreLeadingWhiteSpace", False)
@@ -61,7 +66,10 @@ def _read_export(
     for src, name, dtype in columns:
         c = F.col(f"`{src}`")
         if dtype == "string":
-            out.append(c.alias(name))
+            # The parser gives NULL for an empty unquoted field, which the
+            # export means as blank text; only the null token is missing.
+            text = F.coalesce(c, F.lit(""))
+            out.append(F.when(text != null_token, text).alias(name))
         elif dtype == "timestamp":
             out.append(F.try_to_timestamp(c).alias(name))
         else:
