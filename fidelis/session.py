@@ -34,13 +34,17 @@ def build_session(app_name: str = "fidelis", master: str | None = None, conf: di
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    When the session has none (a local test run) a fresh local folder is
-    created and registered, so ``DataFrame.checkpoint()`` works either way.
+    Only a session with a local master and no such setting gets a fresh
+    local folder, so ``DataFrame.checkpoint()`` works in a local run; on a
+    cluster a missing setting is an error, since a folder on one machine
+    is not visible to the executors.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = configured or tempfile.mkdtemp(prefix="fidelis-checkpoints-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
