@@ -1,8 +1,8 @@
 """Parsers for the text fields of the loyalty exports.
 
 The exports write dates day first (``31/12/2022``) and money with a decimal
-comma (``23,98``). Both parsers are plain column expressions, so they stay
-inside whole-stage code generation and never leave the JVM.
+comma (``23,98``). Both parsers are plain built-in column expressions, so
+they never leave the JVM.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _all_digits(c: Column) -> Column:
-    return F.translate(c, "0123456789", "") == ""
+# Leading day-first date: one or two digits of day and of month, then a
+# four-digit year other than 0000. Anything after the year is ignored.
+LEADING_DAY_FIRST_DATE = r"^([0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4})"
 
 
 def parse_day_first_date(text: Column | str) -> Column:
@@ -27,34 +28,13 @@ def parse_day_first_date(text: Column | str) -> Column:
     is ignored. ``05/08/2021 0:00:00`` and ``5/8/2021`` give 2021-08-05, while
     ``31/02/2022``, two-digit years, ISO dates, blanks and NULL give NULL.
 
-    Built from byte-level string functions and integer calendar checks only:
-    Catalyst copies this expression into pushed-down date filters, where no
-    common-subexpression elimination applies, so it must stay cheap.
+    Two built-in calls, a regular-expression extract and a strict date
+    parse. Catalyst copies this expression into every pushed-down filter on
+    the parsed date, where no common-subexpression elimination applies, so
+    it is kept short.
     """
-    s = _col(text)
-    day_txt = F.substring_index(s, "/", 1)
-    upto_month = F.substring_index(s, "/", 2)
-    month_txt = F.substring_index(upto_month, "/", -1)
-    year_txt = F.substr(s, F.length(upto_month) + 2, F.lit(4))
-    shaped = (
-        (F.length(upto_month) < F.length(s))
-        & (F.length(day_txt) >= 1)
-        & (F.length(day_txt) <= 2)
-        & _all_digits(day_txt)
-        & (F.length(month_txt) >= 1)
-        & (F.length(month_txt) <= 2)
-        & _all_digits(month_txt)
-        & (F.length(year_txt) == 4)
-        & _all_digits(year_txt)
-    )
-    day = day_txt.try_cast("int")
-    month = month_txt.try_cast("int")
-    year = year_txt.try_cast("int")
-    # Clamped so that make_date never sees an impossible month or year; the
-    # real checks follow.
-    first = F.make_date(F.greatest(year, F.lit(1)), F.least(F.greatest(month, F.lit(1)), F.lit(12)), F.lit(1))
-    valid = shaped & (month >= 1) & (month <= 12) & (year >= 1) & (day >= 1) & (day <= F.dayofmonth(F.last_day(first)))
-    return F.when(valid, F.date_add(first, day - 1))
+    lead = F.regexp_extract(_col(text), LEADING_DAY_FIRST_DATE, 1)
+    return F.try_to_date(F.nullif(lead, F.lit("")), "d/M/yyyy")
 
 
 def parse_decimal_comma(text: Column | str, precision: int = 18, scale: int = 2) -> Column:

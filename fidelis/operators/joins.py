@@ -72,4 +72,7 @@ def salted_inner_join(
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
         .drop("_salts")
     )
-    return many_salted.join(few_salted, [key, "_salt"], how).drop("_salt")
+    # Both sides are shuffled on (key, salt) and ``few`` is the hash-build
+    # side. The hint keeps the planner from broadcasting ``many`` when a
+    # compressed file makes its size estimate look small.
+    return many_salted.join(few_salted.hint("shuffle_hash"), [key, "_salt"], how).drop("_salt")

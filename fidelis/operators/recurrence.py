@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fidelis.operators.materialize import materialize
 from fidelis.operators.periods import calendar_year, date_range
 from fidelis.operators.quantiles import exact_quantiles
 
@@ -28,14 +29,20 @@ KEY = ["customer_id", "ticket_date", "ticket_id"]
 HISTORY_COLUMNS = ["customer_id", "ticket_id", "ticket_date", "amount", "month", "gap_days", "next_month"]
 
 
-def add_recurrence(rows: DataFrame) -> DataFrame:
+def add_recurrence(rows: DataFrame, materialize_input: bool = True) -> DataFrame:
     """Add ``month``, ``gap_days`` and ``next_month`` to purchase rows.
 
     ``rows`` needs ``customer_id``, ``ticket_date`` (non-null) and
     ``ticket_id``; other columns pass through. Rows equal in customer, date
     and ticket id are interchangeable copies: the first copy takes the day's
     gap and the last copy the day's flag, as in a sequential scan.
+
+    The rows feed both the day-level window and the join back. With
+    ``materialize_input`` they are written once to the shared folder, so the
+    upstream join and parsing run once rather than once per branch.
     """
+    if materialize_input:
+        rows = materialize(rows, "recurrence-input")
     extra = [c for c in rows.columns if c not in KEY]
     copy_order = [F.col(c).asc_nulls_first() for c in extra] or [F.lit(0)]
     by_key = Window.partitionBy(*KEY)
