@@ -146,10 +146,10 @@ def mean_gap_per_customer_year(history: DataFrame) -> DataFrame:
     return history.groupBy("customer_id", F.year("ticket_date").alias("year")).agg(F.avg("gap_days").alias("mean_gap"))
 
 
-def mean_gap_all_dates(sales: DataFrame) -> DataFrame:
+def mean_gap_all_dates(sales: DataFrame, materialize_input: bool = True) -> DataFrame:
     """Per customer over every dated purchase: number of rows and mean gap."""
     rows = sales.filter(F.col("ticket_date").isNotNull()).select("customer_id", "ticket_id", "ticket_date")
-    hist = add_recurrence(rows)
+    hist = add_recurrence(rows, materialize_input)
     return hist.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("tickets"), F.avg("gap_days").alias("mean_gap")
     )

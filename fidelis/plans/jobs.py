@@ -300,6 +300,15 @@ def kmeans_centres(spark: SparkSession, data_dir: str, output_dir: str | None =
     return segments.kmeans_centres(scaled, model)
 
 
+def _segment_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Features (written once) and each customer's named segment by the fixed centres."""
+    features = materialize(Analysis(spark, data_dir).features, "features")
+    stats = segments.feature_stats(features)
+    scaled = segments.scale_features(features, stats)
+    clustered = segments.assign_clusters(scaled, segments.standardised_centres(stats))
+    return features, segments.label_segments(clustered)
+
+
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     features = Analysis(spark, data_dir).features
     stats = segments.feature_stats(features)
@@ -308,23 +317,26 @@ def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.label_segments(assign_clusters(spark, data_dir))
+    return _segment_inputs(spark, data_dir)[1]
 
 
 def segment_median_cltv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_median_cltv(label_segments(spark, data_dir), Analysis(spark, data_dir).features)
+    features, labelled = _segment_inputs(spark, data_dir)
+    return segments.segment_median_cltv(labelled, features)
 
 
 def approx_segment_median_cltv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.approx_segment_median_cltv(label_segments(spark, data_dir), Analysis(spark, data_dir).features)
+    features, labelled = _segment_inputs(spark, data_dir)
+    return segments.approx_segment_median_cltv(labelled, features)
 
 
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.segment_sizes(label_segments(spark, data_dir))
+    return segments.segment_sizes(_segment_inputs(spark, data_dir)[1])
 
 
 def segment_points(spark: SparkSession, data_dir: str, lo: float = 0.0, hi: float = 1000.0) -> DataFrame:
-    return segments.segment_points(label_segments(spark, data_dir), Analysis(spark, data_dir).features, lo, hi)
+    features, labelled = _segment_inputs(spark, data_dir)
+    return segments.segment_points(labelled, features, lo, hi)
 
 
 def customer_segmentation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
