@@ -52,66 +52,90 @@ def gap_boxplot(history: DataFrame, coef: float = 1.5) -> DataFrame:
     )
 
 
-def round_bin_width(span: F.Column, bins: int = 20) -> F.Column:
-    """Width 1, 2, 5 or 10 times a power of ten near ``span / bins``."""
+def bin_scale(span: F.Column, bins: int = 20) -> tuple[F.Column, F.Column]:
+    """(factor, exponent) of the round bin width ``factor * 10**exponent`` for ``span``.
+
+    ``span / bins`` is written as m * 10^e with 1 <= m < 10; the factor is 1
+    (m <= 1.4), 2 (m <= 2.8), 5 (m <= 7) or 10.
+    """
     raw = span / F.lit(bins)
     e = F.floor(F.log10(raw))
-    p = F.pow(F.lit(10.0), e)
-    m = raw / p
+    m = raw / F.pow(F.lit(10.0), e)
     # Guard the mantissa against representation error at powers of ten.
-    p = F.when(m >= 10, p * 10).when(m < 1, p / 10).otherwise(p)
-    m = raw / p
+    e = F.when(m >= 10, e + 1).when(m < 1, e - 1).otherwise(e)
+    m = raw / F.pow(F.lit(10.0), e)
     factor = F.when(m <= 1.4, 1).when(m <= 2.8, 2).when(m <= 7, 5).otherwise(10)
-    return factor * p
+    return factor.cast("long"), e.cast("int")
+
+
+def edge(k: F.Column, factor: F.Column, exponent: F.Column) -> F.Column:
+    """``k * factor * 10**exponent`` as the double nearest that decimal number.
+
+    Dividing the exact integer by an exact power of ten rounds once, so an
+    edge such as 3 * 0.2 is 0.6 and not 0.6000000000000001.
+    """
+    units = (k * factor).cast("double")
+    return F.when(exponent < 0, units / F.pow(F.lit(10.0), -exponent)).otherwise(units * F.pow(F.lit(10.0), exponent))
+
+
+def round_bin_width(span: F.Column, bins: int = 20) -> F.Column:
+    """Width 1, 2, 5 or 10 times a power of ten near ``span / bins``."""
+    factor, exponent = bin_scale(span, bins)
+    return edge(F.lit(1), factor, exponent)
 
 
 def histogram(values: DataFrame, column: str, bins: int = 20) -> DataFrame:
     """Right-closed bins of round width covering the values; the first bin includes its low edge.
 
-    Empty bins are listed. Constant input gives one bin [v, v].
+    Edges run from the largest multiple of the width at or below the minimum
+    to the smallest at or above the maximum. Empty bins are listed. Constant
+    input gives one bin [v, v].
     """
     v = F.col(column).cast("double")
     vals = materialize(values.select(v.alias("_v")).filter(F.col("_v").isNotNull()), "histogram-input")
     rng = vals.agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    width = round_bin_width(F.col("_max") - F.col("_min"), bins)
-    edges = rng.select(
-        "_min",
-        "_max",
-        F.when(F.col("_max") > F.col("_min"), width).alias("_w"),
-    ).select(
+    factor, exponent = bin_scale(F.col("_max") - F.col("_min"), bins)
+    spread = F.col("_max") > F.col("_min")
+    scaled = rng.select("_min", "_max", F.when(spread, factor).alias("_f"), F.when(spread, exponent).alias("_e"))
+    f, e = F.col("_f"), F.col("_e")
+    width = edge(F.lit(1), f, e)
+    first = F.floor(F.col("_min") / width).cast("long")
+    last = F.ceil(F.col("_max") / width).cast("long")
+    rough = scaled.select("_min", "_max", "_f", "_e", first.alias("_k0"), last.alias("_k1"))
+    k0, k1 = F.col("_k0"), F.col("_k1")
+    # Move each end by one where division error put it past the exact edge.
+    edges = rough.select(
         "_min",
         "_max",
-        "_w",
-        F.floor(F.col("_min") / F.col("_w")).cast("long").alias("_k0"),
-        F.ceil(F.col("_max") / F.col("_w")).cast("long").alias("_k1"),
-    )
+        "_f",
+        "_e",
+        F.when(edge(k0 + 1, f, e) <= F.col("_min"), k0 + 1).when(edge(k0, f, e) > F.col("_min"), k0 - 1).otherwise(k0).alias("_k0"),
+        F.when(edge(k1 - 1, f, e) >= F.col("_max"), k1 - 1).when(edge(k1, f, e) < F.col("_max"), k1 + 1).otherwise(k1).alias("_k1"),
+    ).withColumn("_n", F.greatest(F.col("_k1") - F.col("_k0"), F.lit(1)))
+    k0, n = F.col("_k0"), F.col("_n")
     grid = edges.select(
-        "_w",
-        F.explode(
-            F.when(F.col("_w").isNull(), F.array(F.lit(0)))
-            .otherwise(F.sequence(F.lit(0), F.greatest(F.col("_k1") - F.col("_k0") - 1, F.lit(0))))
-        ).alias("_i"),
+        "_f",
+        "_e",
         "_k0",
         "_min",
+        F.explode(F.when(f.isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), n - 1))).alias("_i"),
     ).select(
         "_i",
-        F.when(F.col("_w").isNull(), F.col("_min")).otherwise((F.col("_k0") + F.col("_i")) * F.col("_w")).alias("bin_low"),
-        F.when(F.col("_w").isNull(), F.col("_min")).otherwise((F.col("_k0") + F.col("_i") + 1) * F.col("_w")).alias("bin_high"),
-    )
-    b = F.broadcast(edges)
-    placed = vals.crossJoin(b)
-    guess = F.when(F.col("_w").isNull(), F.lit(0)).otherwise(
-        F.ceil(F.col("_v") / F.col("_w")).cast("long") - F.col("_k0") - 1
+        F.when(f.isNull(), F.col("_min")).otherwise(edge(k0 + F.col("_i"), f, e)).alias("bin_low"),
+        F.when(f.isNull(), F.col("_min")).otherwise(edge(k0 + F.col("_i") + 1, f, e)).alias("bin_high"),
     )
-    placed = placed.withColumn("_g", F.greatest(guess, F.lit(0)))
-    low = (F.col("_k0") + F.col("_g")) * F.col("_w")
-    high = (F.col("_k0") + F.col("_g") + 1) * F.col("_w")
-    # Correct an index that representation error moved across an edge.
+    placed = vals.crossJoin(F.broadcast(edges))
+    guess = F.when(f.isNull(), F.lit(0)).otherwise(F.ceil(F.col("_v") / width).cast("long") - k0 - 1)
+    placed = placed.withColumn("_g", F.least(F.greatest(guess, F.lit(0)), n - 1))
+    g = F.col("_g")
+    low = edge(k0 + g, f, e)
+    high = edge(k0 + g + 1, f, e)
+    # Correct an index that division error moved across an edge.
     idx = (
-        F.when(F.col("_w").isNull(), F.lit(0))
-        .when((F.col("_v") <= low) & (F.col("_g") > 0), F.col("_g") - 1)
-        .when(F.col("_v") > high, F.col("_g") + 1)
-        .otherwise(F.col("_g"))
+        F.when(f.isNull(), F.lit(0))
+        .when((F.col("_v") <= low) & (g > 0), g - 1)
+        .when((F.col("_v") > high) & (g < n - 1), g + 1)
+        .otherwise(g)
     )
     counts = placed.groupBy(idx.alias("_i")).agg(F.count(F.lit(1)).alias("count"))
     return grid.join(counts, "_i", "left").select(

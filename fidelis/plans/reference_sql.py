@@ -348,6 +348,38 @@ MEAN_GAP_PER_CUSTOMER_YEAR_SQL = "WITH " + HISTORY_CTES + """
 SELECT customer_id, year(ticket_date)::INT AS year, avg(gap_days) AS mean_gap FROM history GROUP BY customer_id, year(ticket_date)
 """
 GAP_PERCENTILE_SQL = "WITH " + HISTORY_CTES + " SELECT quantile_cont(mean_gap, 0.75) AS p75 FROM mean_gaps"
+GAP_HISTOGRAM_SQL = "WITH " + HISTORY_CTES + """,
+v AS (SELECT mean_gap::DOUBLE AS x FROM mean_gaps WHERE mean_gap IS NOT NULL),
+r AS (SELECT min(x) AS lo, max(x) AS hi, count(*) AS n, (max(x) - min(x)) / 20.0 AS raw FROM v),
+e0 AS (SELECT *, floor(log10(raw))::INT AS e0 FROM r WHERE hi > lo),
+e1 AS (SELECT *, CASE WHEN raw / pow(10, e0) >= 10 THEN e0 + 1 WHEN raw / pow(10, e0) < 1 THEN e0 - 1 ELSE e0 END AS e FROM e0),
+sc AS (
+  SELECT lo, hi, e,
+         CASE WHEN raw / pow(10, e) <= 1.4 THEN 1 WHEN raw / pow(10, e) <= 2.8 THEN 2
+              WHEN raw / pow(10, e) <= 7 THEN 5 ELSE 10 END AS fac
+  FROM e1
+),
+ks AS (
+  SELECT sc.*, k,
+         CASE WHEN e < 0 THEN (k * fac)::DOUBLE / pow(10, -e) ELSE (k * fac)::DOUBLE * pow(10, e) END AS edge
+  FROM sc, range(
+    (floor(lo / (CASE WHEN e < 0 THEN fac / pow(10, -e) ELSE fac * pow(10, e) END)) - 2)::BIGINT,
+    (ceil(hi / (CASE WHEN e < 0 THEN fac / pow(10, -e) ELSE fac * pow(10, e) END)) + 3)::BIGINT
+  ) t(k)
+),
+bounds AS (SELECT max(k) FILTER (WHERE edge <= lo) AS k0, min(k) FILTER (WHERE edge >= hi) AS k1 FROM ks),
+bins AS (
+  SELECT a.k, a.edge AS bin_low, b.edge AS bin_high, a.k = bounds.k0 AS first_bin
+  FROM ks a JOIN ks b ON b.k = a.k + 1, bounds
+  WHERE a.k >= bounds.k0 AND a.k < bounds.k1
+)
+SELECT bin_low, bin_high,
+       (SELECT count(*) FROM v WHERE (x > bin_low AND x <= bin_high) OR (first_bin AND x = bin_low)) AS count
+FROM bins
+UNION ALL
+SELECT lo, hi, n FROM r WHERE hi = lo
+"""
+
 SORTED_HISTORY_HEAD_SQL = "WITH " + HISTORY_CTES + """
 SELECT * FROM history ORDER BY customer_id, ticket_date, ticket_id, amount NULLS FIRST LIMIT 6
 """

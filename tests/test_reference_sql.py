@@ -53,6 +53,7 @@ JOB_NAMES = [
     "mean_gap_all_dates",
     "gap_percentile",
     "gap_boxplot",
+    "gap_histogram",
     "history_profile",
     "recurrence_report_year",
     "sorted_history_head",
