@@ -12,13 +12,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fidelis.llm import bpe, exact_dedup, mixing, near_duplicates, toxicity
+from fidelis.llm import bpe, exact_dedup, html_text, mixing, near_duplicates, pseudonyms, quality, secrets, toxicity
 from fidelis.llm.text import text_or_empty
 from fidelis.session import shared_dir
 from fidelis.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOXIC_FROM = 0.5
+#: Key of the pseudonyms where the setting fidelis.pseudonym.key has none; set it for data that leaves the team.
+DEFAULT_PSEUDONYM_KEY = "fidelis"
 
 
 def tokenizer(spark: SparkSession, folder: str | None = None) -> bpe.Tokenizer:
@@ -75,3 +77,29 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("toxicity.score") >= TOXIC_FROM).cast("int").alias("predicted"),
         "toxicity.evidence",
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures and whether it is kept, by cutoffs certified on the labelled documents."""
+    judged = quality.judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms of the same format."""
+    key = spark.conf.get("fidelis.pseudonym.key", DEFAULT_PSEUDONYM_KEY)
+    return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets: their number by kind, and the places as text."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    counts = [secrets.count_of("base_spans", kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(secrets.listed("base_spans"), 256).alias("base_sha256"), secrets.listed("spans").alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
