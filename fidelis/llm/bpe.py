@@ -37,9 +37,9 @@ SHORT_PIECE = 64
 #: The rank of a pair of tokens that never merge.
 NO_MERGE = 1 << 30
 #: Words and pieces that a Python worker remembers before it starts afresh.
-REMEMBERED = 600_000
-#: Words that are merged side by side.
-SIDE_BY_SIDE = 50_000
+REMEMBERED = 300_000
+#: Words that are merged side by side, and characters of texts whose new words are learnt together.
+SIDE_BY_SIDE, LEARNT_TOGETHER = 50_000, 8_000_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -119,8 +119,13 @@ class Encoder:
 
     def encode_all(self, texts: list[str]) -> Iterator[list[int]]:
         """The token ids of each whole text; new words are merged together first, which is faster."""
-        self._learn(texts)
-        return map(self.encode, texts)
+        start, size = 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= LEARNT_TOGETHER or end == len(texts):
+                self._learn(texts[start:end])
+                yield from map(self.encode, texts[start:end])
+                start, size = end, 0
 
     def encode(self, text: str) -> list[int]:
         """The token ids of a whole text."""
