@@ -27,6 +27,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fidelis.llm.text import send_small_batches
+
 #: How byte-level tokenizers part a text before merging: contractions, words, numbers, other signs, white space.
 PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -37,9 +39,9 @@ SHORT_PIECE = 64
 #: The rank of a pair of tokens that never merge.
 NO_MERGE = 1 << 30
 #: Words and pieces that a Python worker remembers before it starts afresh.
-REMEMBERED = 300_000
-#: Words that are merged side by side, and characters of texts whose new words are learnt together.
-SIDE_BY_SIDE, LEARNT_TOGETHER = 50_000, 8_000_000
+REMEMBERED = 200_000
+#: Words that are merged side by side.
+SIDE_BY_SIDE = 50_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -119,13 +121,8 @@ class Encoder:
 
     def encode_all(self, texts: list[str]) -> Iterator[list[int]]:
         """The token ids of each whole text; new words are merged together first, which is faster."""
-        start, size = 0, 0
-        for end, text in enumerate(texts, 1):
-            size += len(text)
-            if size >= LEARNT_TOGETHER or end == len(texts):
-                self._learn(texts[start:end])
-                yield from map(self.encode, texts[start:end])
-                start, size = end, 0
+        self._learn(texts)
+        return map(self.encode, texts)
 
     def encode(self, text: str) -> list[int]:
         """The token ids of a whole text."""
@@ -322,6 +319,7 @@ class Tokenizer:
     """A tokenizer file whose encoding and decoding are column expressions."""
 
     def __init__(self, spark: SparkSession, path: str):
+        send_small_batches(spark)
         with open(path, encoding="utf-8") as file:
             self._content = spark.sparkContext.broadcast((path, file.read()))
 

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fidelis.llm.text import send_small_batches
+
 #: Tags that don't start or end a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter output picture progress q ruby rb rt rp s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -187,6 +189,8 @@ def extract_text(pages: DataFrame, page: str = "html", into: str = "text") -> Da
     The whole page is read; a null or empty one, or one without an article, gives an empty text.
     """
 
+    send_small_batches(pages.sparkSession)
+
     def extracted(column: Column) -> Column:
         @F.arrow_udf("string")
         def text(found: pa.Array) -> pa.Array:

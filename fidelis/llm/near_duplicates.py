@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from fidelis.llm.components import components
 from fidelis.llm.shingles import REGISTERS, estimated_jaccard, intersections, registers, set_key, shingle_set
+from fidelis.llm.text import send_small_batches
 from fidelis.operators.materialize import materialize
 
 BAND_REGISTERS = 5
@@ -69,6 +70,7 @@ def near_duplicates(
     (null or empty texts) have no shingles and are linked with nothing. Ids are whole numbers; rows
     with the same id are one document. Other columns are ignored.
     """
+    send_small_batches(docs.sparkSession)
     signed = docs.select(F.col(id_column).cast("bigint").alias("id"), _signature(F.col(text), width).alias("s"))
     signed = materialize(signed.select("id", "s.*"), "shingle-registers")
     filled = signed.where("n_shingles > 0")

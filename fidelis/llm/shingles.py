@@ -21,7 +21,7 @@ MANTISSA_BITS = 10
 #: Probability that registers of different hashes are equal: the sum over leading-zero counts z of
 #: (2^-(z+1))^2 that both have z, times that of equal mantissas.
 COLLISION = 2.0**-MANTISSA_BITS / 3
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 
 _BUCKET_BITS = REGISTERS.bit_length() - 1
 _FULL = np.uint64(2**64 - 1)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: A word is a run of anything but the space and the five ASCII control characters that are white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+#: Bytes of rows that go to a Python worker at once.
+BATCH_BYTES = 4 << 20
 #: The characters that part words.
 SPACE_CHARS = " \t\n\x0b\f\r"
 
@@ -27,3 +29,12 @@ def fresh_name(columns: list[str], name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """Let the session send rows to Python workers in batches of at most :data:`BATCH_BYTES`.
+
+    A batch is held several times over, by the executor and by the worker. Texts are long, so the
+    usual batches of 64 MB would take much of an executor's memory beside its heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)

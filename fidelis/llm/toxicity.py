@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fidelis.llm.text import send_small_batches
 from fidelis.operators.materialize import materialize
 
 #: Labelled rows that the index is fitted on, at most; taken in the order of a hash of their ids.
@@ -33,7 +35,7 @@ NEIGHBOURS = 15
 BLOCK = 64
 PREFIXES = range(4, 9)
 TWICE = "*2"
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 
 _words = regex.compile(r"[^\W\d_]+").findall
 
@@ -142,6 +144,7 @@ def fit(labelled: DataFrame, docs: DataFrame, label: str = "toxic", id_column: s
     ``labelled`` has an id and a 0/1 label; rows where either is null are left out. The sample's size
     is bounded, so its terms' counts and its vectors are too, and only these reach the driver.
     """
+    send_small_batches(docs.sparkSession)
     rows = labelled.select(F.col(id_column).cast("bigint").alias("id"), F.col(label).cast("int").alias("label")).dropna()
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(MAX_EXAMPLES)
     examples = materialize(
@@ -178,19 +181,24 @@ class _ChosenTerms(dict):
         return found
 
 
+@lru_cache(maxsize=1)
+def _remembered(shared) -> tuple[ExampleIndex, _ChosenTerms, dict[tuple[str, ...], tuple[float, list[int]]]]:
+    """The broadcast index with what a worker has found out so far: the terms of words, the scores of terms."""
+    return shared.value, _ChosenTerms(shared.value.term_ids), {}
+
+
 def score_documents(docs: DataFrame, index: ExampleIndex, text: str = "text", into: str = "toxicity") -> DataFrame:
     """``docs`` with a column ``into`` of score (0 to 1) and evidence, the ids of the nearest labelled examples.
 
     Every text is read whole; null and empty ones have no terms. The index is bounded by
     :data:`MAX_EXAMPLES` times :data:`MAX_TERMS` and is broadcast.
     """
+    send_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     @F.arrow_udf("struct<score double, evidence array<bigint>>")
     def scored(texts: pa.Array) -> pa.Array:
-        index = shared.value
-        of_word = _ChosenTerms(index.term_ids)
-        known: dict[tuple[str, ...], tuple[float, list[int]]] = {}
+        index, of_word, known = _remembered(shared)
         results = []
         for text in texts:
             counts: Counter[str] = Counter()
@@ -198,6 +206,8 @@ def score_documents(docs: DataFrame, index: ExampleIndex, text: str = "text", in
                 if own := of_word[word]:
                     counts.update(own)
             found = tuple(sorted(t for term, n in counts.items() for t in ((term, term + TWICE) if n > 1 else (term,)) if t in index.term_ids))
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
             if found not in known:
                 known[found] = index.score(list(found))
             results.append(known[found])
