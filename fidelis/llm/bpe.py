@@ -39,7 +39,7 @@ SHORT_PIECE = 64
 #: The rank of a pair of tokens that never merge.
 NO_MERGE = 1 << 30
 #: Words and pieces that a Python worker remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 #: Words that are merged side by side.
 SIDE_BY_SIDE = 50_000
 
@@ -127,21 +127,22 @@ class Encoder:
     def encode(self, text: str) -> list[int]:
         """The token ids of a whole text."""
         if self.specials is None or not any(s in text for s in self.vocabulary.specials):
-            return list(chain.from_iterable(self._plain(text)))
+            return self._plain(text)
         ids: list[int] = []
         for part in self.specials.split(text):
             special = self.vocabulary.specials.get(part)
-            ids.extend(chain.from_iterable(self._plain(part)) if special is None else [special])
+            ids.extend(self._plain(part) if special is None else [special])
         return ids
 
-    def _plain(self, text: str) -> Iterator[Iterable[int]]:
+    def _plain(self, text: str) -> list[int]:
         """Tokens of a text without special tokens, window by window."""
-        start = 0
+        start, ids = 0, []
         while len(text) - start > TEXT_WINDOW:
             cut = self._cut(text, start + TEXT_WINDOW)
-            yield from self._window(text[start:cut])
+            ids.extend(chain.from_iterable(self._window(text[start:cut])))
             start = cut
-        yield from self._window(text[start:])
+        ids.extend(chain.from_iterable(self._window(text[start:])))
+        return ids
 
     @staticmethod
     def _cut(text: str, at: int) -> int:
@@ -152,17 +153,15 @@ class Encoder:
             at += 1
         return len(text)
 
-    def _window(self, text: str) -> Iterator[Iterable[int]]:
+    def _window(self, text: str) -> Iterable[Iterable[int]]:
         first, *words = text.split(" ")
         try:  # single spaces between words: a space and the word after it are independent of the rest
             if words and (not first or first[-1].isspace()):
                 raise _Irregular
             found = list(map(self.words.__getitem__, words))
         except _Irregular:
-            yield from map(self.piece, self.find_pieces(text))
-        else:
-            yield from map(self.piece, self.find_pieces(first))
-            yield from found
+            return map(self.piece, self.find_pieces(text))
+        return chain(map(self.piece, self.find_pieces(first)), found)
 
     def piece(self, piece: str) -> Iterable[int]:
         """The tokens of one piece."""
