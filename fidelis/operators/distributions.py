@@ -89,11 +89,11 @@ def histogram(values: DataFrame, column: str, bins: int = 20) -> DataFrame:
 
     Edges run from the largest multiple of the width at or below the minimum
     to the smallest at or above the maximum. Empty bins are listed. Constant
-    input gives one bin [v, v].
+    input gives one bin [v, v], input without values no bins.
     """
     v = F.col(column).cast("double")
     vals = materialize(values.select(v.alias("_v")).filter(F.col("_v").isNotNull()), "histogram-input")
-    rng = vals.agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    rng = vals.agg(F.min("_v").alias("_min"), F.max("_v").alias("_max")).filter(F.col("_min").isNotNull())
     factor, exponent = bin_scale(F.col("_max") - F.col("_min"), bins)
     spread = F.col("_max") > F.col("_min")
     scaled = rng.select("_min", "_max", F.when(spread, factor).alias("_f"), F.when(spread, exponent).alias("_e"))

@@ -276,6 +276,50 @@ def monthly_revenue(sales: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
+def _share(part: str, whole: str) -> F.Column:
+    """``part`` as a percentage of ``whole``; NULL when that is 0."""
+    return F.try_divide(F.col(part).cast("double") * 100, F.col(whole).cast("double"))
+
+
+def returns_summary(sales: DataFrame, periods: DataFrame) -> DataFrame:
+    """Tickets and revenue with negative amounts per period and scope (all, store, online).
+
+    Rows without an amount don't count. Scopes without rows have zero counts and sums, NULL shares.
+    """
+    rows = tag_periods(sales.select("ticket_date", "channel", "amount").dropna(subset=["amount"]), periods, "ticket_date")
+    amount = F.col("amount")
+    sums = _scoped(rows).groupBy("period", "scope").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(amount < 0).alias("returns"),
+        F.sum(F.greatest(amount, F.lit(0))).cast("decimal(18,2)").alias("sold"),
+        F.sum(F.greatest(-amount, F.lit(0))).cast("decimal(18,2)").alias("returned"),
+    )
+    scopes = periods.sparkSession.createDataFrame([(s,) for s in SCOPES], "scope string")
+    grid = _periods_only(periods).crossJoin(F.broadcast(scopes))
+    filled = grid.join(sums, ["period", "scope"], "left").fillna(0, ["tickets", "returns", "sold", "returned"])
+    return filled.select(
+        "period", "scope", "tickets", "returns", _share("returns", "tickets").alias("return_share"),
+        "sold", "returned", _share("returned", "sold").alias("returned_share"),
+    )
+
+
+def card_share(sales: DataFrame, periods: DataFrame, card: int) -> DataFrame:
+    """Tickets and revenue of one card per period, and their share of all; 0 where it has none."""
+    rows = tag_periods(sales.select("customer_id", "ticket_date", "amount"), periods, "ticket_date")
+    own = F.col("customer_id") == card
+    sums = rows.groupBy("period").agg(
+        F.count_if(own).alias("tickets"),
+        F.sum(F.when(own, F.col("amount"))).cast("decimal(18,2)").alias("revenue"),
+        F.count(F.lit(1)).alias("_tickets"),
+        F.sum("amount").alias("_revenue"),
+    )
+    filled = _periods_only(periods).join(sums, "period", "left").fillna(0, ["tickets", "revenue", "_tickets", "_revenue"])
+    return filled.select(
+        "period", "tickets", "revenue",
+        _share("tickets", "_tickets").alias("ticket_share"), _share("revenue", "_revenue").alias("revenue_share"),
+    )
+
+
 def cohort_tickets(sales: DataFrame, years: tuple[int, ...] = (2021, 2022, 2023)) -> DataFrame:
     """Purchases tagged with the buyer's sign-up cohort: each year of ``years``, or 'old' before them."""
     y = F.year("signup_date")

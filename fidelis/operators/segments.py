@@ -69,7 +69,13 @@ class SegmentationModel:
     cost: float
 
 
-def _points(scaled: DataFrame, partitions: int) -> DataFrame:
+#: Starts of the k-means fits, of which the best is kept: single starts often end in a poor local optimum.
+SEEDS = (7, 11, 42, 101, 202, 303, 404, 505, 606, 707)
+
+
+def _points(scaled: DataFrame, partitions: int | None) -> DataFrame:
+    """Feature vectors in ``partitions`` parts, by default as many as the session shuffles into."""
+    partitions = partitions or int(scaled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     points = scaled.dropna(subset=Z_FEATURES).repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
     return VectorAssembler(inputCols=Z_FEATURES, outputCol="features").transform(points)
 
@@ -77,22 +83,27 @@ def _points(scaled: DataFrame, partitions: int) -> DataFrame:
 def kmeans_fit(
     scaled: DataFrame,
     k: int = 4,
-    seeds: tuple[int, ...] = (7, 11, 42),
-    max_iter: int = 100,
+    seeds: tuple[int, ...] = SEEDS,
+    max_iter: int = 500,
     tol: float = 1e-9,
-    partitions: int = 8,
+    partitions: int | None = None,
 ) -> tuple[KMeansModel, float]:
-    """Best of several seeded k-means fits on the z-vectors, by training cost."""
+    """Best of several seeded k-means fits on the z-vectors, by training cost.
+
+    Fits that haven't converged after ``max_iter`` iterations are left out; if none has, that is an error.
+    """
     points = _points(scaled, partitions).persist(StorageLevel.MEMORY_AND_DISK)
     best, best_cost = None, float("inf")
     try:
         for seed in seeds:
             model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", initSteps=5).fit(points)
             cost = model.summary.trainingCost
-            if cost < best_cost:
+            if model.summary.numIter < max_iter and cost < best_cost:
                 best, best_cost = model, cost
     finally:
         points.unpersist()
+    if best is None:
+        raise RuntimeError(f"no k-means fit converged within {max_iter} iterations")
     return best, best_cost
 
 
@@ -174,7 +185,7 @@ def name_clusters(features_by_cluster: DataFrame) -> DataFrame:
     return spark.createDataFrame(list(names.items()), "cluster int, segment string")
 
 
-def customer_segmentation(features: DataFrame, seeds: tuple[int, ...] = (7, 11, 42), partitions: int = 8) -> tuple[DataFrame, SegmentationModel]:
+def customer_segmentation(features: DataFrame, seeds: tuple[int, ...] = SEEDS, partitions: int | None = None) -> tuple[DataFrame, SegmentationModel]:
     """Segment per complete customer, with features, and the fitted model.
 
     Returns (customer_id, segment, recency_days, frequency, total_spend, cltv)

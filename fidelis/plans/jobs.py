@@ -174,6 +174,17 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.monthly_revenue(a.sales, a.tables.periods)
 
 
+def returns_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = Analysis(spark, data_dir)
+    return kpis.returns_summary(a.sales, a.tables.periods)
+
+
+def walk_in_card_share(spark: SparkSession, data_dir: str, card: int = 10000001) -> DataFrame:
+    """How much the card that stores use for customers without one weighs in each period."""
+    a = Analysis(spark, data_dir)
+    return kpis.card_share(a.sales, a.tables.periods, card)
+
+
 def spend_report(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
     return kpis.spend_report(Analysis(spark, data_dir).sales, year)
 

@@ -311,6 +311,32 @@ SELECT period, month(ticket_date)::INT AS month, sum(amount)::DECIMAL(18,2) AS r
 FROM tagged GROUP BY period, month(ticket_date)
 """
 
+RETURNS_SUMMARY_SQL = "WITH " + CLEAN_CTES + """,
+scoped AS (
+  SELECT period, 'all' AS scope, amount FROM tagged
+  UNION ALL
+  SELECT period, CASE channel WHEN 'Tienda física' THEN 'store' ELSE 'online' END, amount
+  FROM tagged WHERE channel IN ('Tienda física', 'Tienda online')),
+sums AS (
+  SELECT p.period, s.scope, count(amount) AS tickets, count(*) FILTER (amount < 0) AS returns,
+    coalesce(sum(amount) FILTER (amount > 0), 0)::DECIMAL(18,2) AS sold,
+    coalesce(-sum(amount) FILTER (amount < 0), 0)::DECIMAL(18,2) AS returned
+  FROM report_periods p CROSS JOIN (VALUES ('all'), ('store'), ('online')) s(scope)
+  LEFT JOIN scoped ON scoped.period = p.period AND scoped.scope = s.scope GROUP BY p.period, s.scope)
+SELECT period, scope, tickets, returns, returns * 100.0::DOUBLE / nullif(tickets, 0) AS return_share,
+  sold, returned, returned::DOUBLE * 100 / nullif(sold, 0)::DOUBLE AS returned_share FROM sums
+"""
+
+WALK_IN_CARD_SHARE_SQL = "WITH " + CLEAN_CTES + """,
+sums AS (
+  SELECT p.period, count(*) FILTER (t.customer_id = 10000001) AS tickets,
+    coalesce(sum(amount) FILTER (t.customer_id = 10000001), 0)::DECIMAL(18,2) AS revenue,
+    count(t.period) AS all_tickets, sum(amount) AS all_revenue
+  FROM report_periods p LEFT JOIN tagged t ON t.period = p.period GROUP BY p.period)
+SELECT period, tickets, revenue, tickets * 100.0::DOUBLE / nullif(all_tickets, 0) AS ticket_share,
+  revenue::DOUBLE * 100 / nullif(all_revenue, 0)::DOUBLE AS revenue_share FROM sums
+"""
+
 SPEND_REPORT_SQL = "WITH " + CLEAN_CTES + """,
 slice AS (SELECT * FROM sales WHERE ticket_date >= DATE '2022-01-01' AND ticket_date < DATE '2023-01-01'),
 scoped AS (

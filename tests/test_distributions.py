@@ -100,3 +100,8 @@ def test_profile_counts(spark):
     assert got[("gap_days", "mean")] == 3.0
     assert got[("ticket_date", "min")] == float((dt.date(2022, 1, 1) - dt.date(1970, 1, 1)).days)
     assert (got[("next_month", "true")], got[("next_month", "false")], got[("next_month", "nulls")]) == (1, 1, 1)
+
+
+def test_histogram_of_nothing_has_no_bins(spark):
+    empty = spark.createDataFrame([(None,)], "v double")
+    assert distributions.histogram(empty, "v").count() == 0

@@ -40,6 +40,8 @@ JOB_NAMES = [
     "items_summary",
     "amount_summary_wide",
     "monthly_revenue",
+    "returns_summary",
+    "walk_in_card_share",
     "spend_report",
     "cohort_tickets",
     "cohort_to_date",
