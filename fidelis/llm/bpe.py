@@ -333,7 +333,8 @@ class Tokenizer:
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
 
-        return encoded(text)
+        # Spark would encode a second time within an expression that decodes; it doesn't repeat what may vary.
+        return encoded.asNondeterministic()(text)
 
     def decode(self, ids: str | Column) -> Column:
         """The text of each array of token ids; null gives an empty text."""
