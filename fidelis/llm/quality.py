@@ -16,14 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fidelis.llm.matches import let
-from fidelis.llm.text import SPACE_CHARS, text_or_empty, word_count
+from fidelis.llm.text import SPACE_PATTERN, WORD_PATTERN, text_or_empty
 from fidelis.operators.materialize import materialize
 
 #: Share of a stratum's good documents that all rules together may reject, and the chance to be wrong.
 LIMIT, DOUBT = 0.05, 0.05
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
-SYMBOLS = "#*$%&|<>"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+SYMBOLS = "[#*$%&|<>]"
+CAPITALS = "[A-Z]"
 #: Candidate cutoffs of every rule, the loosest first.
 LADDER = (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1, 0.075, 0.05)
 
@@ -35,28 +35,43 @@ def measures(docs: DataFrame, id_column: str = "doc_id", text: str = "text", str
     in a window of three words found twice or more, ``n_dup_lines`` the lines equal to an earlier one.
     """
     content = text_or_empty(text)
-    letters = F.length(F.translate(content, SPACE_CHARS, ""))
-    without = lambda chars: F.length(content) - F.length(F.translate(content, chars, ""))
-    lines = let(F.filter(F.split(content, "\n", -1), lambda line: F.length(F.translate(line, SPACE_CHARS, "")) > 0), lambda x: F.struct(F.size(x).alias("all"), (F.size(x) - F.size(F.array_distinct(x))).alias("again")))
-    return (
-        docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"), word_count(text).alias("n_words"), letters.cast("bigint").alias("word_chars"), without(SYMBOLS).cast("bigint").alias("n_symbols"), without(CAPITALS).cast("bigint").alias("n_capitals"), lines.alias("lines"), _repeated_words(content).cast("bigint").alias("n_repeat_words"))
-        .withColumns({"n_lines": F.col("lines.all").cast("bigint"), "n_dup_lines": F.col("lines.again").cast("bigint")})
-        .drop("lines")
+    count = lambda column: column.cast("bigint")
+    read = docs.select(
+        F.col(id_column).alias("id"),
+        F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
+        F.array_remove(F.split(content, SPACE_PATTERN, -1), "").alias("words"),
+        F.filter(F.split(content, "\n", -1), lambda line: line.rlike(WORD_PATTERN)).alias("lines"),
+        count(F.regexp_count(content, F.lit(SYMBOLS))).alias("n_symbols"),
+        count(F.regexp_count(content, F.lit(CAPITALS))).alias("n_capitals"),
+    )
+    return read.withColumn("windows", _windows(F.col("words"))).select(
+        "id",
+        "stratum",
+        count(F.size("words")).alias("n_words"),
+        count(F.length(F.array_join("words", ""))).alias("word_chars"),
+        "n_symbols",
+        "n_capitals",
+        count(F.size("lines")).alias("n_lines"),
+        count(F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
+        count(_repeated_words(F.col("windows"))).alias("n_repeat_words"),
     )
 
 
-def _repeated_words(content: Column) -> Column:
-    """Sort the windows of three words by hash: equal ones are neighbours; count the words they cover."""
-    words = F.filter(F.split(F.translate(content, SPACE_CHARS, " " * len(SPACE_CHARS)), " +", -1), lambda w: w != "")
+def _windows(words: Column) -> Column:
+    """A hash of every three words in a row."""
+    several = F.greatest(F.size(words) - 2, F.lit(0))
+    return F.transform(F.arrays_zip(*(F.slice(words, first, several) for first in (1, 2, 3))), lambda three: F.xxhash64(three))
+
 
-    def windows(w: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(w) - 3), lambda i: F.struct(F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)).alias("h"), i.alias("i")))
+def _repeated_words(windows: Column) -> Column:
+    """How many words the windows found twice or more cover. Sorted by hash, equal ones are neighbours."""
 
-    def repeated(s: Column) -> Column:
+    def covered(s: Column) -> Column:
         again = F.filter(s, lambda x, k: (F.get(s, k - 1).h == x.h) | F.coalesce(F.get(s, k + 1).h == x.h, F.lit(False)))
         return F.size(F.array_distinct(F.flatten(F.transform(again, lambda x: F.array(x.i, x.i + 1, x.i + 2)))))
 
-    return let(words, lambda w: F.when(F.size(w) >= 4, let(F.array_sort(windows(w)), repeated)).otherwise(F.lit(0)))
+    placed = F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), let(F.sort_array(placed), covered)).otherwise(F.lit(0))
 
 
 def shares() -> dict[str, Column]:

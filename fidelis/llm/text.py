@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Bytes of rows that go to a Python worker at once.
 BATCH_BYTES = 4 << 20
-#: The characters that part words.
-SPACE_CHARS = " \t\n\x0b\f\r"
+#: What parts words.
+SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 
 
 def text_or_empty(column: str | Column) -> Column:
