@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fidelis.llm.matches import found_in, let
-from fidelis.llm.text import text_or_empty
+from fidelis.llm.text import fresh_name, text_or_empty
 
 EMAIL = r"[A-Za-z0-9_%+-](?:[A-Za-z0-9._%+-]*[A-Za-z0-9_%+-])?@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?![0-9]|\.[0-9])"
@@ -25,7 +25,9 @@ CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 PHONE = r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])|\+[0-9]{8,15}(?![0-9])"
 #: In the order in which they are looked for at each place of a text.
 KINDS = {"email": EMAIL, "address": ADDRESS, "iso_date": ISO_DATE, "day_first_date": DAY_FIRST_DATE, "social_security": SOCIAL_SECURITY, "card": CARD, "phone": PHONE}
-ANY = "|".join(KINDS.values())
+#: E-mail addresses start at the start of a word or after the last match, the others with a digit or sign:
+#: most characters of a text are passed over by these two tests.
+ANY = rf"(?:(?<![A-Za-z0-9_%+-])|\G){EMAIL}|(?=[0-9+(])(?:{'|'.join(p for k, p in KINDS.items() if k != 'email')})"
 
 ROUNDS = 8
 #: Dates are permuted among 270 * 271 days from this one on, up to May 2100; others stay.
@@ -142,10 +144,10 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str = "n_
     Null texts stay null and have 0. ``key`` is the secret: the same key gives the same pseudonyms, so
     keep it out of logs and use one for all tables that should stay linked. All other columns stay.
     """
-    secret, content = F.lit(key), text_or_empty(text)
+    secret, found = F.lit(key), fresh_name([*docs.columns, text, count], "found")
     replaced = let(
-        F.transform(found_in(content, ANY), lambda m: pseudonym(m, secret)),
-        lambda new: F.array_join(F.zip_with(F.split(content, ANY, -1), new, lambda gap, n: F.concat(gap, F.coalesce(n, F.lit("")))), ""),
+        F.transform(found, lambda m: pseudonym(m, secret)),
+        lambda new: F.array_join(F.zip_with(F.split(text, ANY, -1), new, lambda gap, n: F.concat(gap, F.coalesce(n, F.lit("")))), ""),
     )
-    has_some = content.rlike(ANY)
-    return docs.withColumns({count: F.when(has_some, F.size(found_in(content, ANY))).otherwise(0).cast("bigint"), text: F.when(has_some, replaced).otherwise(F.col(text))})
+    located = docs.withColumn(found, found_in(text_or_empty(text), ANY))
+    return located.withColumns({count: F.size(found).cast("bigint"), text: F.when(F.size(found) > 0, replaced).otherwise(F.col(text))}).drop(found)
