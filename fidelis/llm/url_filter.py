@@ -78,9 +78,14 @@ def longest_rule(host_column: Column, path_column: Column, rules: Sequence[Rule]
     return choice
 
 
-def _bits(url: Column, blocks: int) -> dict[str, Column]:
-    """The block of an address and its bits in that block's words."""
-    first, second = F.xxhash64(url), F.xxhash64(F.lit("bits"), url)
+def _hashed(urls: DataFrame, url: str) -> DataFrame:
+    """``urls`` with two hashes of a column, computed once for all bits that follow from them."""
+    return urls.withColumns({"first_hash": F.xxhash64(url), "second_hash": F.xxhash64(F.lit("bits"), url)})
+
+
+def _bits(blocks: int) -> dict[str, Column]:
+    """The block of a hashed address and its bits in that block's words."""
+    first, second = F.col("first_hash"), F.col("second_hash")
     places = [F.pmod(F.shiftrightunsigned(second, 8 * i), F.lit(64 * WORDS)).cast("int") for i in range(BITS_SET)]
     none = F.lit(0).cast("bigint")
     words = {}
@@ -95,7 +100,7 @@ def _bits(url: Column, blocks: int) -> dict[str, Column]:
 
 def bloom_filter(urls: DataFrame, blocks: int) -> DataFrame:
     """The filter of the column ``url``: one row (block, word_0 to word_3) for each block with bits set."""
-    return urls.select(*(c.alias(n) for n, c in _bits(F.col("url"), blocks).items())).groupBy("block").agg(*(F.bit_or(f"word_{w}").alias(f"word_{w}") for w in range(WORDS)))
+    return _hashed(urls, "url").select(*(c.alias(n) for n, c in _bits(blocks).items())).groupBy("block").agg(*(F.bit_or(f"word_{w}").alias(f"word_{w}") for w in range(WORDS)))
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, id_column: str = "page_id", url: str = "url") -> DataFrame:
@@ -110,7 +115,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[Rule] = DEFA
 
     placed = pages.select(F.col(id_column), host(F.col(url)).alias("host"), path(F.col(url)).alias("path"), canonical(F.col(url)).alias("canonical"))
     ruled = placed.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
-    own = ruled.select("*", *(c.alias(f"own_{n}") for n, c in _bits(F.col("canonical"), blocks).items()))
+    own = _hashed(ruled, "canonical").select(*ruled.columns, *(c.alias(f"own_{n}") for n, c in _bits(blocks).items()))
     found = own.join(bloom, F.col("own_block") == F.col("of_block"), "left")
     has_bits = F.lit(True)
     for w in range(WORDS):
