@@ -13,42 +13,26 @@ from pyspark.sql import functions as F
 from fidelis.operators.materialize import materialize
 from fidelis.operators.quantiles import QUARTILES, exact_quantiles
 
-SIX = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-
-
 def gap_boxplot(history: DataFrame, coef: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and outlier counts of the non-null ``gap_days``."""
-    gaps = materialize(history.select(F.col("gap_days")).filter(F.col("gap_days").isNotNull()), "gaps")
-    q = exact_quantiles(gaps, "gap_days", QUARTILES, materialize_input=False)
-    q = q.withColumn("_iqr", F.col("q3") - F.col("q1"))
-    lo = F.col("q1") - F.lit(coef) * F.col("_iqr")
-    hi = F.col("q3") + F.lit(coef) * F.col("_iqr")
-    g = F.col("gap_days")
+    g, times = F.col("gap_days"), F.col("_c")
+    gaps = materialize(history.filter(g.isNotNull()).groupBy("gap_days").agg(F.count(F.lit(1)).alias("_c")), "gap-counts")
+    q = exact_quantiles(gaps, "gap_days", QUARTILES, count="_c")
+    reach = F.lit(coef) * (F.col("q3") - F.col("q1"))
     joined = gaps.crossJoin(F.broadcast(q))
     whiskers = joined.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.when(g >= lo, g)).alias("lower_whisker"),
-        F.max(F.when(g <= hi, g)).alias("upper_whisker"),
-    )
-    outside = joined.crossJoin(F.broadcast(whiskers)).filter(
-        (g < F.col("lower_whisker")) | (g > F.col("upper_whisker"))
+        F.coalesce(F.sum(times), F.lit(0)).alias("n"),
+        F.min(F.when(g >= F.col("q1") - reach, g)).cast("int").alias("lower_whisker"),
+        F.max(F.when(g <= F.col("q3") + reach, g)).cast("int").alias("upper_whisker"),
     )
-    out_counts = outside.agg(
-        F.count(F.lit(1)).alias("outliers"), F.count_distinct("gap_days").alias("distinct_outliers")
+    outside = gaps.crossJoin(F.broadcast(whiskers)).filter((g < F.col("lower_whisker")) | (g > F.col("upper_whisker")))
+    outliers = outside.agg(
+        F.coalesce(F.sum(times), F.lit(0)).alias("outliers"), F.count(F.lit(1)).alias("distinct_outliers")
     )
     return (
         q.crossJoin(whiskers)
-        .crossJoin(out_counts)
-        .select(
-            F.col("n").cast("long"),
-            "q1",
-            "median",
-            "q3",
-            F.col("lower_whisker").cast("int"),
-            F.col("upper_whisker").cast("int"),
-            F.col("outliers").cast("long"),
-            F.col("distinct_outliers").cast("long"),
-        )
+        .crossJoin(outliers)
+        .select("n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers", "distinct_outliers")
     )
 
 
@@ -78,12 +62,6 @@ def edge(k: F.Column, factor: F.Column, exponent: F.Column) -> F.Column:
     return F.when(exponent < 0, units / F.pow(F.lit(10.0), -exponent)).otherwise(units * F.pow(F.lit(10.0), exponent))
 
 
-def round_bin_width(span: F.Column, bins: int = 20) -> F.Column:
-    """Width 1, 2, 5 or 10 times a power of ten near ``span / bins``."""
-    factor, exponent = bin_scale(span, bins)
-    return edge(F.lit(1), factor, exponent)
-
-
 def histogram(values: DataFrame, column: str, bins: int = 20) -> DataFrame:
     """Right-closed bins of round width covering the values; the first bin includes its low edge.
 
@@ -92,7 +70,8 @@ def histogram(values: DataFrame, column: str, bins: int = 20) -> DataFrame:
     input gives one bin [v, v], input without values no bins.
     """
     v = F.col(column).cast("double")
-    vals = materialize(values.select(v.alias("_v")).filter(F.col("_v").isNotNull()), "histogram-input")
+    vals = values.filter(v.isNotNull()).groupBy(v.alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    vals = materialize(vals, "histogram-input")
     rng = vals.agg(F.min("_v").alias("_min"), F.max("_v").alias("_max")).filter(F.col("_min").isNotNull())
     factor, exponent = bin_scale(F.col("_max") - F.col("_min"), bins)
     spread = F.col("_max") > F.col("_min")
@@ -137,7 +116,7 @@ def histogram(values: DataFrame, column: str, bins: int = 20) -> DataFrame:
         .when((F.col("_v") > high) & (g < n - 1), g + 1)
         .otherwise(g)
     )
-    counts = placed.groupBy(idx.alias("_i")).agg(F.count(F.lit(1)).alias("count"))
+    counts = placed.groupBy(idx.alias("_i")).agg(F.sum("_c").alias("count"))
     return grid.join(counts, "_i", "left").select(
         "bin_low", "bin_high", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")
     )
@@ -153,33 +132,33 @@ def profile_columns(
     """(column_name, statistic, value): six statistics and NULL count for numbers and dates
     (dates as days since 1970-01-01), true/false/NULL counts for flags.
 
-    The needed columns are written once to the shared folder; each statistic
-    is then one grouped aggregate over the unpivoted columns.
+    Equal values of a column are counted first; every statistic is taken from these counts.
     """
-    df = materialize(df.select(*numeric, *dates, *flags), "profile-input")
-    numeric_cols = [F.col(c).cast("double").alias(c) for c in numeric] + [
-        F.unix_date(F.col(c)).cast("double").alias(c) for c in dates
-    ]
-    names = list(numeric) + list(dates)
-    long = df.select(*numeric_cols).unpivot([], names, "column_name", "value")
-    simple = long.groupBy("column_name").agg(
+    names = [*numeric, *dates]
+    columns = [F.col(c).cast("double").alias(c) for c in [*numeric, *flags]] + [F.unix_date(F.col(c)).cast("double").alias(c) for c in dates]
+    long = df.select(*columns).unpivot([], [*names, *flags], "column_name", "value")
+    counts = materialize(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c")), "profile-counts")
+    value, times = F.col("value"), F.col("_c")
+
+    def rows_where(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, times).otherwise(0))
+
+    numbers = counts.filter(F.col("column_name").isin(names))
+    simple = numbers.groupBy("column_name").agg(
         F.min("value").alias("min"),
-        F.avg("value").alias("mean"),
+        F.try_divide(F.sum(value * times), rows_where(value.isNotNull())).alias("mean"),
         F.max("value").alias("max"),
-        F.count_if(F.col("value").isNull()).cast("double").alias("nulls"),
+        rows_where(value.isNull()).cast("double").alias("nulls"),
     )
-    q = exact_quantiles(long, "value", SIX, ["column_name"], materialize_input=False)
-    wide = simple.join(q, "column_name", "left")
-    stats = ["min", "q1", "median", "mean", "q3", "max", "nulls"]
-    out = wide.unpivot("column_name", stats, "statistic", "value")
+    wide = simple.join(exact_quantiles(numbers, "value", QUARTILES, ["column_name"], count="_c"), "column_name", "left")
+    out = wide.unpivot("column_name", ["min", "q1", "median", "mean", "q3", "max", "nulls"], "statistic", "value")
     if flags:
-        flag_long = df.select(*[F.col(c).alias(c) for c in flags]).unpivot([], list(flags), "column_name", "flag")
-        flag_counts = flag_long.groupBy("column_name").agg(
-            F.count_if(F.col("flag")).cast("double").alias("true"),
-            F.count_if(~F.col("flag")).cast("double").alias("false"),
-            F.count_if(F.col("flag").isNull()).cast("double").alias("nulls"),
-        ).unpivot("column_name", ["true", "false", "nulls"], "statistic", "value")
-        out = out.unionByName(flag_counts)
+        of_flags = counts.filter(F.col("column_name").isin(list(flags))).groupBy("column_name").agg(
+            rows_where(value == 1).cast("double").alias("true"),
+            rows_where(value == 0).cast("double").alias("false"),
+            rows_where(value.isNull()).cast("double").alias("nulls"),
+        )
+        out = out.unionByName(of_flags.unpivot("column_name", ["true", "false", "nulls"], "statistic", "value"))
     return out
 
 

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from fidelis.functions.rounding import div_round_half_even
 from fidelis.operators.cleaning import CHANNEL_SCOPES
-from fidelis.operators.joins import broadcast_if_small
 from fidelis.operators.materialize import materialize
 from fidelis.operators.periods import calendar_year, in_period, tag_periods
-from fidelis.operators.quantiles import QUARTILES, exact_quantiles
+from fidelis.operators.quantiles import QUARTILES, approx_quantiles, exact_quantiles
 
 KPI_NAMES = ["enrolled", "active", "average_ticket", "units_per_ticket", "spend_per_customer"]
 SUMMARY_STATISTICS = ["min", "q1", "median", "mean", "q3", "max"]
@@ -113,11 +112,6 @@ def period_sales_kpis(sales: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
-def ticket_stats(sales: DataFrame, periods: DataFrame) -> DataFrame:
-    """Per period: average ticket and units per ticket, both rounded half to even at 2 places."""
-    return period_sales_kpis(sales, periods).select("period", "average_ticket", "units_per_ticket")
-
-
 def average_ticket(sales: DataFrame, periods: DataFrame) -> DataFrame:
     return period_sales_kpis(sales, periods).select("period", "average_ticket")
 
@@ -199,38 +193,37 @@ def pct_change(base: F.Column, value: F.Column) -> F.Column:
 
 
 def yoy_kpi_report(kpis: DataFrame, comparisons: DataFrame) -> DataFrame:
-    """Five KPIs for each compared period pair: base value, value and percentage change."""
-    long = kpis.select("period", *[F.col(k).cast("double").alias(k) for k in KPI_NAMES]).unpivot(
-        "period", KPI_NAMES, "kpi", "kpi_value"
+    """Five KPIs for each compared period pair: base value, value and percentage change.
+
+    Both periods of a pair meet the KPI table in one join, so the table is computed once.
+    """
+    sides = F.array(
+        F.struct(F.lit(True).alias("is_base"), F.col("base_period").alias("of")),
+        F.struct(F.lit(False).alias("is_base"), F.col("period").alias("of")),
     )
-    pairs = broadcast_if_small(comparisons.select("base_period", "period").distinct())
-    base = long.select(F.col("period").alias("base_period"), "kpi", F.col("kpi_value").alias("base_value"))
-    cur = long.select("period", "kpi", F.col("kpi_value").alias("value"))
-    return (
-        pairs.join(base, "base_period", "left")
-        .join(cur, ["period", "kpi"], "left")
-        .select(
-            "kpi",
-            "base_period",
-            "period",
-            "base_value",
-            "value",
-            pct_change(F.col("base_value"), F.col("value")).alias("pct_change"),
-        )
+    pairs = comparisons.select("base_period", "period").distinct().select("base_period", "period", F.inline(sides))
+    values = kpis.select(F.col("period").alias("of"), *[F.col(k).cast("double").alias(k) for k in KPI_NAMES])
+    long = pairs.join(values, "of", "left").unpivot(["base_period", "period", "is_base"], KPI_NAMES, "kpi", "_v")
+    compared = long.groupBy("kpi", "base_period", "period").agg(
+        F.max(F.when(F.col("is_base"), F.col("_v"))).alias("base_value"),
+        F.max(F.when(~F.col("is_base"), F.col("_v"))).alias("value"),
     )
+    return compared.withColumn("pct_change", pct_change(F.col("base_value"), F.col("value")))
 
 
 def _summary(sales: DataFrame, periods: DataFrame, column: str) -> DataFrame:
-    rows = sales.select("ticket_date", F.col(column).alias("_x"))
-    tagged = tag_periods(rows, periods, "ticket_date").select("period", "_x")
-    everything = rows.select(F.lit(ALL_DATES).alias("period"), "_x")
-    stacked = materialize(tagged.unionByName(everything), f"{column}-summary")
+    """Equal values of a day are counted before they are tagged with their periods and ranked."""
+    by_day = sales.groupBy("ticket_date", F.col(column).alias("_x")).agg(F.count(F.lit(1)).alias("_c"))
+    counts = materialize(by_day, f"{column}-counts")
+    tagged = tag_periods(counts, periods, "ticket_date").select("period", "_x", "_c")
+    stacked = tagged.unionByName(counts.select(F.lit(ALL_DATES).alias("period"), "_x", "_c"))
+    known = F.sum(F.when(F.col("_x").isNotNull(), F.col("_c")))
     simple = stacked.groupBy("period").agg(
         F.min("_x").cast("double").alias("min"),
-        (F.sum("_x").cast("double") / F.count("_x")).alias("mean"),
+        (F.sum(F.col("_x") * F.col("_c")).cast("double") / known).alias("mean"),
         F.max("_x").cast("double").alias("max"),
     )
-    quartiles = exact_quantiles(stacked, "_x", QUARTILES, ["period"], materialize_input=False)
+    quartiles = exact_quantiles(stacked, "_x", QUARTILES, ["period"], count="_c")
     return simple.join(quartiles, "period", "left").select("period", *SUMMARY_STATISTICS)
 
 
@@ -244,14 +237,11 @@ def items_summary(sales: DataFrame, periods: DataFrame) -> DataFrame:
     return _summary(sales, periods, "items")
 
 
-def approx_amount_quartiles(sales: DataFrame, periods: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Sketch quartiles of amount per period with rows; rank error at most ``n / accuracy``."""
-    from fidelis.operators.quantiles import approx_quantiles
-
+def approx_amount_quartiles(sales: DataFrame, periods: DataFrame) -> DataFrame:
+    """Sketch quartiles of amount per period with rows."""
     tagged = tag_periods(sales.select("ticket_date", "amount"), periods, "ticket_date")
     present = tagged.select("period").distinct()
-    q = approx_quantiles(tagged, "amount", QUARTILES, ["period"], accuracy)
-    return present.join(q, "period", "left").select("period", "q1", "median", "q3")
+    return present.join(approx_quantiles(tagged, "amount", QUARTILES, ["period"]), "period", "left")
 
 
 def summary_wide(summary: DataFrame, periods: DataFrame) -> DataFrame:

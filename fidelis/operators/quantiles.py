@@ -1,25 +1,23 @@
 """Exact and approximate quantiles that never buffer a whole group in one task.
 
 ``F.percentile`` keeps every value of a group in memory, and a global
-percentile ends in a single task. :func:`exact_quantiles` instead brackets
-each target rank with a mergeable sketch (``percentile_approx``), counts the
-values below the bracket, and resolves the exact order statistics among the
-few distinct values inside it. Quantiles follow the linear interpolation
-at position ``h = 1 + (n - 1) p`` of the sorted values.
+percentile ends in a single task. :func:`exact_quantiles` instead counts equal
+values first, deals the distinct values out by range, and adds up the counts
+per part; only the parts that hold a wanted rank are then ordered, each in its
+own task. Quantiles follow the linear interpolation at position
+``h = 1 + (n - 1) p`` of the sorted values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fidelis.operators.joins import broadcast_if_small
 from fidelis.operators.materialize import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-
-# Rank accuracy of the sketch; its error is at most n / accuracy ranks.
-SKETCH_ACCURACY = 10_000
+#: Ranks at which a sketch is read.
+GRID = 1000
 
 
 def exact_quantiles(
@@ -27,93 +25,50 @@ def exact_quantiles(
     value: str,
     probs: dict[str, float],
     by: list[str] | tuple[str, ...] = (),
-    accuracy: int = SKETCH_ACCURACY,
-    materialize_input: bool = True,
+    count: str | None = None,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``by``.
 
     Returns one row per group with a non-null value: the ``by`` columns and
-    one double column per entry of ``probs``. Two passes over ``df``: one to
-    build the sketch, one to count ranks. Only the distinct values inside a
-    bracket of about ``8 / accuracy`` of the ranks around each target reach
-    the final, ordered step; values outside it are reduced map-side to a
-    count and the one value nearest the bracket. Hot groups and many
-    distinct values therefore stay cheap.
-    The grouping ``by`` is meant for few groups, such as periods or segments.
-    With ``materialize_input`` the narrow (group, value) input is written to
-    the shared folder first, so the two passes do not recompute ``df``.
+    one double column per entry of ``probs``; without ``by`` always one row.
+    Where ``df`` is counted already, ``count`` names the column that says how
+    often each row's value occurs.
     """
     by = list(by)
-    names = list(probs)
-    ps = [float(probs[n]) for n in names]
-    margin = 4.0 / accuracy
-    lows = [max(0.0, p - margin) for p in ps]
-    highs = [min(1.0, p + margin) for p in ps]
-    k = len(ps)
-    base = df.select(*by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    if materialize_input:
-        base = materialize(base, "quantile-input")
-    sketch = base.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", lows + highs, accuracy).alias("_b"),
-    )
-    targets = sketch.select(
-        *by,
-        "_n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("_qi"),
-                        F.lit(p).alias("_p"),
-                        F.col("_b")[i].alias("_lo"),
-                        F.col("_b")[k + i].alias("_hi"),
-                    )
-                    for i, p in enumerate(ps)
-                ]
-            )
-        ).alias("_t"),
-    ).select(*by, "_n", "_t.*")
-    h = F.lit(1.0) + (F.col("_n") - 1) * F.col("_p")
-    targets = targets.select(
-        *by,
-        "_qi",
-        "_lo",
-        "_hi",
-        F.floor(h).cast("long").alias("_k1"),
-        F.ceil(h).cast("long").alias("_k2"),
-        (h - F.floor(h)).alias("_frac"),
-    )
-    targets = broadcast_if_small(targets)
-    joined = base.join(targets, by) if by else base.crossJoin(targets)
-    # Zone 0 holds values below the bracket, 1 those inside, 2 those above.
-    # Only zone 1 keeps its distinct values; zones 0 and 2 keep their count
-    # and the value nearest the bracket, since an interpolation rank can
-    # fall one place outside a bracket taken on a small group.
-    v = F.col("_v")
-    zone = F.when(v < F.col("_lo"), 0).when(v <= F.col("_hi"), 1).otherwise(2)
-    near = joined.withColumn("_zone", zone).withColumn("_key", F.when(F.col("_zone") == 1, v))
-    counts = near.groupBy(*by, "_qi", "_k1", "_k2", "_frac", "_zone", "_key").agg(
-        F.count(F.lit(1)).alias("_c"), F.max("_v").alias("_vmax"), F.min("_v").alias("_vmin")
-    )
-    w = Window.partitionBy(*by, "_qi").orderBy("_zone", "_key").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    times = F.sum(count) if count else F.count(F.lit(1))
+    counted = (
+        df.select(*by, F.col(value).cast("double").alias("_v"), *([count] if count else []))
+        .filter(F.col("_v").isNotNull())
+        .groupBy(*by, "_v")
+        .agg(times.alias("_c"))
     )
-    value_at = (
-        F.when(F.col("_zone") == 0, F.col("_vmax")).when(F.col("_zone") == 1, F.col("_key")).otherwise(F.col("_vmin"))
+    # Parts follow the order of (group, value), so the counts of earlier parts give a part's first rank.
+    dealt = materialize(counted.repartitionByRange(*by, "_v").withColumn("_part", F.spark_partition_id()), "value-counts")
+    group = Window.partitionBy(*by)
+    so_far = F.sum("_rows").over(group.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    parts = dealt.groupBy(*by, "_part").agg(F.sum("_c").alias("_rows")).select(
+        *by, "_part", (so_far - F.col("_rows")).alias("_before"), so_far.alias("_until"), F.sum("_rows").over(group).alias("_n")
     )
-    ranked = counts.withColumn("_cum", F.sum("_c").over(w)).withColumn("_x", value_at)
-    resolved = ranked.groupBy(*by, "_qi").agg(
-        F.min(F.when(F.col("_cum") >= F.col("_k1"), F.col("_x"))).alias("_x1"),
-        F.min(F.when(F.col("_cum") >= F.col("_k2"), F.col("_x"))).alias("_x2"),
-        F.first("_frac").alias("_frac"),
-    )
-    q = F.col("_x1") + F.col("_frac") * (F.col("_x2") - F.col("_x1"))
-    with_q = resolved.select(*by, "_qi", q.alias("_q"))
-    aggs = [F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(n) for i, n in enumerate(names)]
-    if by:
-        return with_q.groupBy(*by).agg(*aggs)
-    return with_q.agg(*aggs)
+
+    def rank(p: float) -> Column:
+        return F.lit(1.0) + (F.col("_n") - 1) * F.lit(float(p))
+
+    wanted = F.lit(False)
+    for p in probs.values():
+        for k in (F.floor(rank(p)), F.ceil(rank(p))):
+            wanted = wanted | ((F.col("_before") < k) & (k <= F.col("_until")))
+    in_part = Window.partitionBy(*by, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = dealt.join(parts.filter(wanted), [*by, "_part"]).withColumn("_last", F.col("_before") + F.sum("_c").over(in_part))
+
+    def value_at(k: Column) -> Column:
+        return F.min(F.when(F.col("_last") >= k, F.col("_v")))
+
+    found = []
+    for name, p in probs.items():
+        below, above = value_at(F.floor(rank(p))), value_at(F.ceil(rank(p)))
+        share = F.max(rank(p) - F.floor(rank(p)))
+        found.append((below + share * (above - below)).alias(name))
+    return ranked.groupBy(*by).agg(*found)
 
 
 def approx_quantiles(
@@ -121,12 +76,30 @@ def approx_quantiles(
     value: str,
     probs: dict[str, float],
     by: list[str] | tuple[str, ...] = (),
-    accuracy: int = SKETCH_ACCURACY,
+    sketch_size: int = 4096,
 ) -> DataFrame:
-    """One-pass sketch quantiles; rank error at most ``n / accuracy``."""
-    by = list(by)
-    names = list(probs)
-    arr = F.percentile_approx(F.col(value).cast("double"), [float(probs[n]) for n in names], accuracy)
-    grouped = df.filter(F.col(value).isNotNull())
-    agg = grouped.groupBy(*by).agg(arr.alias("_a")) if by else grouped.agg(arr.alias("_a"))
-    return agg.select(*by, *[F.col("_a")[i].alias(n) for i, n in enumerate(names)])
+    """One-pass estimates of :func:`exact_quantiles` from a mergeable KLL sketch per group.
+
+    Each sketch gives the values at :data:`GRID` evenly spaced ranks. The two nearest to the wanted
+    position are interpolated as the exact quantiles are. Results are exact in groups of fewer rows than
+    the grid has ranks; beyond, ranks are off by about 0.2% of a group's rows.
+    """
+    sketch = F.kll_sketch_agg_double(F.col(value).cast("double"), F.lit(sketch_size))
+    n = F.col("_n")
+    grid = F.lit([(i + 0.5) / GRID for i in range(GRID)])
+    sketched = (
+        df.filter(F.col(value).isNotNull())
+        .groupBy(*by)
+        .agg(sketch.alias("_s"), F.count(F.lit(1)).alias("_n"))
+        .withColumn("_at", F.when(n > 0, F.kll_sketch_get_quantile_double("_s", grid)))
+    )
+
+    def value_at(k: Column) -> Column:
+        return F.get("_at", F.floor(F.try_divide((k - 0.5) * GRID, n)).cast("int"))
+
+    def estimate(p: float) -> Column:
+        h = F.lit(1.0) + (n - 1) * F.lit(float(p))
+        below, above = value_at(F.floor(h)), value_at(F.ceil(h))
+        return below + (h - F.floor(h)) * (above - below)
+
+    return sketched.select(*by, *[estimate(p).alias(name) for name, p in probs.items()])

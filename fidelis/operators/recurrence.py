@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fidelis.operators.materialize import materialize
 from fidelis.operators.periods import calendar_year, date_range
-from fidelis.operators.quantiles import exact_quantiles
+from fidelis.operators.quantiles import approx_quantiles, exact_quantiles
 
 KEY = ["customer_id", "ticket_date", "ticket_id"]
 HISTORY_COLUMNS = ["customer_id", "ticket_id", "ticket_date", "amount", "month", "gap_days", "next_month"]
@@ -160,9 +160,9 @@ def gap_percentile(mean_gaps: DataFrame, p: float = 0.75) -> DataFrame:
     return exact_quantiles(mean_gaps, "mean_gap", {"p75": p})
 
 
-def approx_gap_percentile(mean_gaps: DataFrame, p: float = 0.75, accuracy: int = 10_000) -> DataFrame:
-    """Sketch estimate of :func:`gap_percentile`, rank error at most ``n / accuracy``."""
-    return mean_gaps.agg(F.percentile_approx(F.col("mean_gap").cast("double"), p, accuracy).alias("p75"))
+def approx_gap_percentile(mean_gaps: DataFrame, p: float = 0.75) -> DataFrame:
+    """Sketch estimate of :func:`gap_percentile`."""
+    return approx_quantiles(mean_gaps, "mean_gap", {"p75": p})
 
 
 def recurrence_report_year(sales: DataFrame, year: int = 2022) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fidelis.operators.joins import broadcast_if_small
 from fidelis.operators.materialize import materialize
-from fidelis.operators.quantiles import exact_quantiles
+from fidelis.operators.quantiles import approx_quantiles, exact_quantiles
 
 FEATURES = ["recency_days", "frequency", "total_spend"]
 Z_FEATURES = ["z_recency", "z_frequency", "z_spend"]
@@ -210,12 +210,11 @@ def segment_median_cltv(labelled: DataFrame, features: DataFrame) -> DataFrame:
     return present.join(med, "segment", "left")
 
 
-def approx_segment_median_cltv(labelled: DataFrame, features: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Sketch estimate of :func:`segment_median_cltv`; rank error at most ``n / accuracy``."""
+def approx_segment_median_cltv(labelled: DataFrame, features: DataFrame) -> DataFrame:
+    """Sketch estimate of :func:`segment_median_cltv`."""
     rows = labelled.select("customer_id", "segment").join(features.select("customer_id", "cltv"), "customer_id", "left")
-    return rows.groupBy("segment").agg(
-        F.percentile_approx(F.col("cltv").cast("double"), 0.5, accuracy).alias("median_cltv")
-    )
+    med = approx_quantiles(rows, "cltv", {"median_cltv": 0.5}, ["segment"])
+    return rows.select("segment").distinct().join(med, "segment", "left")
 
 
 def segment_sizes(labelled: DataFrame) -> DataFrame:

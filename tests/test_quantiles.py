@@ -42,9 +42,29 @@ def test_exact_quantiles_large_group_with_ties(spark):
         assert got[name] == pytest.approx(float(np.percentile(vals, p)), abs=1e-9)
 
 
-def test_approx_quantiles_rank_error(spark):
-    vals = list(range(10_000))
-    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
-    got = approx_quantiles(df, "v", QUARTILES, accuracy=1000).first()
+def test_counted_values_rank_like_rows(spark):
+    df = spark.createDataFrame([(1.0, 3), (4.0, 1), (None, 5), (10.0, 2)], "v double, times bigint")
+    got = exact_quantiles(df, "v", QUARTILES, count="times").first()
+    assert got.asDict() == _brute([1, 1, 1, 4, 10, 10])
+
+
+def test_quantiles_without_values_are_null(spark):
+    empty = spark.createDataFrame([(None,)], "v double")
+    assert exact_quantiles(empty, "v", QUARTILES).collect() == [(None, None, None)]
+    assert approx_quantiles(empty, "v", QUARTILES).collect() == [(None, None, None)]
+
+
+def test_estimates_of_small_groups_interpolate(spark):
+    rnd = random.Random(4)
+    groups = {n: [rnd.choice([rnd.randint(0, 9), rnd.random() * 50]) for _ in range(n)] for n in [1, 2, 3, 4, 7, 20, 49, 75, 100]}
+    df = spark.createDataFrame([(n, float(v)) for n, vals in groups.items() for v in vals], "g int, v double")
+    for row in approx_quantiles(df, "v", QUARTILES, ["g"]).collect():
+        for name, value in _brute(groups[row["g"]]).items():
+            assert row[name] == pytest.approx(value), (row["g"], name)
+
+
+def test_estimates_of_a_large_group_are_near_in_rank(spark):
+    n = 200_000
+    got = approx_quantiles(spark.range(n), "id", QUARTILES).first()
     for name, p in QUARTILES.items():
-        assert abs(got[name] - p * len(vals)) <= len(vals) / 1000 + 1
+        assert abs(got[name] - p * n) <= 0.005 * n
