@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fidelis.operators.joins import broadcast_if_small
@@ -62,11 +62,30 @@ def scale_features(features: DataFrame, stats: DataFrame | None = None) -> DataF
 
 @dataclass
 class SegmentationModel:
-    """A fitted k-means model with the scaling it was fitted on."""
+    """A fitted k-means model with the scaling it was fitted on and, if they have any, its clusters' names."""
 
     model: KMeansModel
     stats: DataFrame
-    cost: float
+    cost: float | None = None
+    names: DataFrame | None = None
+
+    def save(self, folder: str) -> None:
+        """Write all that scoring needs to a new ``folder``."""
+        self.model.save(f"{folder}/centres")
+        self.stats.write.parquet(f"{folder}/scaling")
+        if self.names:
+            self.names.write.parquet(f"{folder}/names")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SegmentationModel:
+        """A model with named clusters, as :meth:`save` wrote it."""
+        scaling, names = (spark.read.parquet(f"{folder}/{part}") for part in ("scaling", "names"))
+        return cls(KMeansModel.load(f"{folder}/centres"), scaling, names=names)
+
+    def segments_of(self, features: DataFrame) -> DataFrame:
+        """(customer_id, segment) of customers, new ones too, with all features present."""
+        clustered = assign_to_model(scale_features(features, self.stats), self.model)
+        return clustered.join(F.broadcast(self.names), "cluster").select("customer_id", "segment")
 
 
 #: Starts of the k-means fits, of which the best is kept: single starts often end in a poor local optimum.
@@ -197,9 +216,9 @@ def customer_segmentation(features: DataFrame, seeds: tuple[int, ...] = SEEDS, p
     model, cost = kmeans_fit(scaled, 4, seeds, partitions=partitions)
     clustered = assign_to_model(scaled, model).join(features, "customer_id")
     means = clustered.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in FEATURES])
-    names = F.broadcast(name_clusters(means))
-    out = clustered.join(names, "cluster").select("customer_id", "segment", *FEATURES, "cltv")
-    return out, SegmentationModel(model=model, stats=stats, cost=cost)
+    names = name_clusters(means)
+    out = clustered.join(F.broadcast(names), "cluster").select("customer_id", "segment", *FEATURES, "cltv")
+    return out, SegmentationModel(model, stats, cost, names)
 
 
 def segment_median_cltv(labelled: DataFrame, features: DataFrame) -> DataFrame:

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fidelis.operators import cleaning, kpis, recurrence, sales, segments, value
 from fidelis.operators.joins import DEFAULT_HOT_KEY_ROWS
 from fidelis.plans.context import default_output_dir
-from fidelis.sources.tables import load_tables, new_version, read_committed, write_committed
+from fidelis.sources.tables import load_tables, new_version, write_committed
 
 RESULT_TABLES = [
+    "cleaning_audit",
     "clean_members",
     "clean_receipts",
     "sales",
@@ -30,8 +31,7 @@ RESULT_TABLES = [
 
 
 def _persist(df: DataFrame, root: str, name: str) -> DataFrame:
-    write_committed(df, root, name)
-    return read_committed(df.sparkSession, root, name)
+    return df.sparkSession.read.parquet(write_committed(df, root, name))
 
 
 def full_analysis_run(
@@ -40,7 +40,7 @@ def full_analysis_run(
     output_dir: str | None = None,
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Run cleaning, join, KPIs, recurrence, lifetime value and segmentation; return the YoY report.
+    """Audit the raw tables, then run cleaning, join, KPIs, recurrence, lifetime value and segmentation; return the YoY report.
 
     Periods, comparisons and country rules come from their tables. Results
     land under ``output_dir`` (default: inside the shared checkpoint folder)
@@ -48,6 +48,7 @@ def full_analysis_run(
     """
     root = output_dir or f"{default_output_dir(spark)}/full_analysis"
     t = load_tables(spark, data_dir)
+    write_committed(cleaning.cleaning_audit(t.members, t.receipts, t.country_rules), root, "cleaning_audit")
     members = _persist(cleaning.clean_members(t.members, t.country_rules), root, "clean_members")
     receipts = _persist(cleaning.clean_receipts(t.receipts), root, "clean_receipts")
     sales_table = _persist(sales.build_sales(members, receipts, hot_key_rows), root, "sales")
@@ -56,7 +57,6 @@ def full_analysis_run(
     write_committed(recurrence.repurchase_rate(history), root, "repurchase_rate")
     write_committed(value.cltv_report(value.window_rows(sales_table)), root, "cltv")
     segmented, fitted = segments.customer_segmentation(value.rfm_features(sales_table))
-    fitted.model.save(f"{root}/models/customer_segmentation/{new_version()}")
-    write_committed(fitted.stats, root, "segmentation_scaling")
+    fitted.save(f"{root}/models/customer_segmentation/{new_version()}")
     write_committed(segmented, root, "customer_segments")
     return _persist(kpis.yoy_kpi_report(kpi_table, t.comparisons), root, "yoy_kpi_report")

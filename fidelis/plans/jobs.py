@@ -22,13 +22,12 @@ from fidelis.operators import (
 )
 from fidelis.operators.materialize import materialize
 from fidelis.plans.context import Analysis, default_output_dir
-from fidelis.sources.tables import new_version, read_committed, write_committed
+from fidelis.sources.tables import latest_version, new_version, read_committed, write_committed
 
 
 def _write(df: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     root = output_dir or default_output_dir(df.sparkSession)
-    write_committed(df, root, name)
-    return read_committed(df.sparkSession, root, name)
+    return df.sparkSession.read.parquet(write_committed(df, root, name))
 
 
 # Cleaning -------------------------------------------------------------------
@@ -92,8 +91,16 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_audit(t.members, t.receipts, t.country_rules)
 
 
-def receipt_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_state.receipt_current_state(Analysis(spark, data_dir).tables.receipts)
+def receipt_current_state(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Merge the exports in ``data_dir`` into the table of each ticket's latest export under ``state_dir``.
+
+    Exports may arrive in any order and more than once. Without ``state_dir`` a new table is started.
+    """
+    root = state_dir or f"{default_output_dir(spark)}/receipt-state-{new_version()}"
+    exports = Analysis(spark, data_dir).tables.receipts.select(*current_state.RAW_RECEIPT_COLUMNS)
+    if latest_version(spark, root, "receipt_state"):
+        exports = exports.unionByName(read_committed(spark, root, "receipt_state"))
+    return _write(current_state.receipt_current_state(exports), root, "receipt_state")
 
 
 def build_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -304,10 +311,12 @@ def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_centres(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    scaled = materialize(segments.scale_features(materialize(Analysis(spark, data_dir).features, "features")), "scaled")
-    model, _ = segments.kmeans_fit(scaled)
+    features = materialize(Analysis(spark, data_dir).features, "features")
+    stats = segments.feature_stats(features)
+    scaled = materialize(segments.scale_features(features, stats), "scaled")
+    model, cost = segments.kmeans_fit(scaled)
     root = output_dir or default_output_dir(spark)
-    model.save(f"{root}/models/kmeans_centres/{new_version()}")
+    segments.SegmentationModel(model, stats, cost).save(f"{root}/models/kmeans_centres/{new_version()}")
     return segments.kmeans_centres(scaled, model)
 
 
@@ -353,6 +362,5 @@ def segment_points(spark: SparkSession, data_dir: str, lo: float = 0.0, hi: floa
 def customer_segmentation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     root = output_dir or default_output_dir(spark)
     out, fitted = segments.customer_segmentation(Analysis(spark, data_dir).features)
-    fitted.model.save(f"{root}/models/customer_segmentation/{new_version()}")
-    write_committed(fitted.stats, root, "segmentation_scaling")
+    fitted.save(f"{root}/models/customer_segmentation/{new_version()}")
     return _write(out, root, "customer_segments")

@@ -85,7 +85,9 @@ def write_committed(df: DataFrame, root: str, name: str, partition_by: list[str]
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
     try:
         rows = spark.read.text(f"{_commits_dir(root, name)}/*").agg({"value": "max"}).collect()
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return rows[0][0] if rows else None
 

@@ -50,6 +50,17 @@ def test_segmentation_recovers_planted_groups(planted):
     assert fitted.cost > 0
 
 
+def test_saved_model_scores_new_customers(planted, spark, tmp_path):
+    _, fitted = segments.customer_segmentation(planted[0], partitions=3)
+    fitted.save(f"{tmp_path}/model")
+    new = spark.createDataFrame(
+        [(900 + i, int(r), int(f), s) for i, (r, f, s) in enumerate(GROUPS.values())],
+        "customer_id bigint, recency_days int, frequency bigint, total_spend double",
+    )
+    found = segments.SegmentationModel.load(spark, f"{tmp_path}/model").segments_of(new)
+    assert {r["customer_id"]: r["segment"] for r in found.collect()} == {900 + i: name for i, name in enumerate(GROUPS)}
+
+
 def test_assign_clusters_is_nearest_centre(planted, spark):
     df, _ = planted
     stats = segments.feature_stats(df)

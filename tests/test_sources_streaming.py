@@ -7,9 +7,14 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+from pyspark.sql.utils import AnalysisException
+
 from fidelis.operators import cleaning
+from fidelis.plans import jobs
 from fidelis.sources.csv_export import read_members_csv, read_receipts_csv
 from fidelis.streaming import current_receipt_state, monthly_revenue_table, run_monthly_revenue_stream, run_receipt_load_stream
+from fidelis.streaming.batches import commit_batch
 from tests.fixtures import RECEIPT_SCHEMA, STORE, tables
 
 
@@ -87,3 +92,33 @@ def test_monthly_revenue_stream_counts_late_rows(spark):
     run_monthly_revenue_stream(spark, source, members, out, ckpt).awaitTermination()
     got = {r["month"]: (r["tickets"], r["revenue"]) for r in monthly_revenue_table(spark, out).collect()}
     assert got == {dt.date(2023, 1, 1): (3, Decimal("16.50"))}
+
+
+def test_replayed_batch_counts_once_and_lost_data_is_an_error(spark, tmp_path):
+    root = f"{tmp_path}/out"
+    assert current_receipt_state(spark, root).count() == 0
+    batch = spark.createDataFrame([(1, 5, "01/01/2023", STORE, "10,00", 1, dt.datetime(2023, 1, 2))], RECEIPT_SCHEMA)
+    commit_batch(batch, root, 0)
+    commit_batch(batch, root, 0)
+    assert current_receipt_state(spark, root).count() == 1
+    os.rename(f"{root}/data", f"{root}/moved")
+    with pytest.raises(AnalysisException):
+        current_receipt_state(spark, root)
+
+
+def test_exports_merge_into_the_stored_state(spark, tmp_path):
+    t = tables(spark)
+    day = [dt.datetime(2023, 1, n) for n in (1, 2, 3)]
+    exports = [
+        [(1, 5, "01/01/2023", STORE, "10,00", 1, day[1]), (2, 6, "01/01/2023", STORE, "3,00", 1, day[0])],
+        [(1, 5, "01/01/2023", STORE, "9,00", 1, day[0]), (2, 6, "01/01/2023", STORE, "4,00", 1, day[2])],
+    ]
+    for number, rows in enumerate(exports):
+        folder = f"{tmp_path}/{number}"
+        spark.createDataFrame(rows, RECEIPT_SCHEMA).write.parquet(f"{folder}/receipts.parquet")
+        t.members.write.parquet(f"{folder}/loyalty_members.parquet")
+        t.periods.write.parquet(f"{folder}/report_periods.parquet")
+        t.comparisons.write.parquet(f"{folder}/period_comparisons.parquet")
+        t.country_rules.write.parquet(f"{folder}/country_rules.parquet")
+        state = jobs.receipt_current_state(spark, folder, f"{tmp_path}/state")
+    assert sorted((r["ticket_id"], r["amount"]) for r in state.collect()) == [(1, "10,00"), (2, "4,00")]
