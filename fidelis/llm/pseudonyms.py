@@ -3,8 +3,8 @@
 Card-like numbers, phone numbers, social security numbers, IP addresses and dates are replaced by
 others of the same form: a Feistel network keyed with a secret permutes all values of a format. It is a
 permutation, so different values stay different, and equal values become equal in every document.
-What makes a number or date valid survives: a card number passes its checksum afterwards if it did
-before, a calendar date becomes another calendar date. E-mail addresses get keyed names; addresses of
+What makes a number or date valid survives: a card number still passes its checksum, a calendar date
+becomes another calendar date. Long numbers that fail the checksum are no card numbers and stay. E-mail addresses get keyed names; addresses of
 one domain keep sharing one.
 """
 
@@ -21,13 +21,21 @@ ADDRESS = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(
 ISO_DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 DAY_FIRST_DATE = r"(?<![0-9/])[0-9]{2}/[0-9]{2}/[0-9]{4}(?![0-9/])"
 SOCIAL_SECURITY = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+#: Runs of digits that can hold card numbers, which have these many digits.
+LONG_RUN = r"[0-9](?<![0-9][0-9])(?:[ -]?[0-9]){12,}+"
+CARD_DIGITS = range(13, 20)
+#: Stands on both sides of a card number while a text is searched; no character has this code.
+MARK = "\uffff"
+CARD = r"\uFFFF[0-9 -]+\uFFFF"
+#: How card numbers are usually written. One in groups that fails the checksum is passed over as a whole, so that no part of it is taken for a phone number.
+GROUPED = r"(?<![0-9])[0-9]{4}[ -](?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{1,4}|[0-9]{6}[ -][0-9]{4,5})(?![0-9])"
+USUAL = rf"[0-9]+|{GROUPED}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}[ -][0-9]{{1,3}}"
 PHONE = r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])|\+[0-9]{8,15}(?![0-9])"
-#: In the order in which they are looked for at each place of a text.
-KINDS = {"email": EMAIL, "address": ADDRESS, "iso_date": ISO_DATE, "day_first_date": DAY_FIRST_DATE, "social_security": SOCIAL_SECURITY, "card": CARD, "phone": PHONE}
+#: In the order in which they are looked for at each place of a text; its card numbers are marked before.
+KINDS = {"email": EMAIL, "card": CARD, "address": ADDRESS, "iso_date": ISO_DATE, "day_first_date": DAY_FIRST_DATE, "social_security": SOCIAL_SECURITY, "no_card": GROUPED, "phone": PHONE}
 #: E-mail addresses start at the start of a word or after the last match, the others with a digit or sign:
 #: most characters of a text are passed over by these two tests.
-ANY = rf"(?:(?<![A-Za-z0-9_%+-])|\G){EMAIL}|(?=[0-9+(])(?:{'|'.join(p for k, p in KINDS.items() if k != 'email')})"
+ANY = rf"(?:(?<![A-Za-z0-9_%+-])|\G){EMAIL}|(?=[0-9+(\uFFFF])(?:{'|'.join(p for k, p in KINDS.items() if k != 'email')})"
 
 ROUNDS = 8
 #: Dates are permuted among 270 * 271 days from this one on, up to May 2100; others stay.
@@ -73,14 +81,41 @@ def luhn_digit(digits: Column) -> Column:
     return (10 - total % 10) % 10
 
 
-def _card(digits: Column, key: Column) -> Column:
-    """Permute all but the last digit; that one stays as far from the right check digit as it was."""
+def _digits(found: Column) -> Column:
+    return F.regexp_replace(found, "[^0-9]", "")
+
+
+def _valid_cards(text: Column, usual: bool) -> Column:
+    """The parts of ``text`` between other characters than digits that pass the checksum, shortest first.
+
+    An unbroken number that is long enough for a card is never joined with the digits beside it.
+    """
+    of_length = (F.regexp_extract_all(text, F.lit(rf"(?<![0-9])(?=([0-9](?:[ -]?[0-9]){{{n - 1}}})(?![0-9]))"), F.lit(1)) for n in CARD_DIGITS)
+    written = (lambda c: c.rlike(f"^(?:{USUAL})$")) if usual else (lambda c: ~c.rlike(f"[0-9]{{{CARD_DIGITS[0]}}}"))
+    valid = lambda c: let(_digits(c), lambda d: luhn_digit(d.substr(F.lit(1), F.length(d) - 1)) == F.right(d, F.lit(1)).cast("int"))
+    return F.filter(F.array_distinct(F.concat(*of_length)), lambda c: F.when(written(c), valid(c)).otherwise(False))
+
 
-    def moved(d: Column) -> Column:
-        first, last = d.substr(F.lit(1), F.length(d) - 1), F.right(d, F.lit(1)).cast("int")
-        return let(permute_digits(first, key, F.lit("card")), lambda new: F.concat(new, ((last - luhn_digit(first) + luhn_digit(new) + 10) % 10).cast("string")))
+def _any_of(cards: Column) -> Column:
+    """A pattern of these card numbers where they aren't part of a longer number or an e-mail address."""
+    return F.concat(F.lit(r"(?<![0-9])(?:"), F.array_join(cards, "|"), F.lit(r")(?![0-9]|[A-Za-z0-9._%+-]*@)(?<!@[A-Za-z0-9.-]{0,99})"))
 
-    return let(digits, moved)
+
+def mark_cards(text: Column) -> Column:
+    """``text`` with :data:`MARK` around its card numbers: those written as usual, then others in what is left."""
+
+    def marked(runs: Column) -> Column:
+        return let(_valid_cards(runs, True), lambda usual: put(put(text, usual, f"{MARK}$0{MARK}"), _valid_cards(put(runs, usual, "x"), False), f"{MARK}$0{MARK}"))
+
+    put = lambda t, cards, new: let(cards, lambda c: F.when(F.size(c) > 0, F.regexp_replace(t, _any_of(c), F.lit(new))).otherwise(t))
+    runs = F.regexp_replace(F.array_join(found_in(text, LONG_RUN), "x"), f"{ISO_DATE}|{SOCIAL_SECURITY}", "x")
+    return let(runs, lambda r: F.when(r != "", marked(r)).otherwise(text))
+
+
+def _card(digits: Column, key: Column) -> Column:
+    """Permute all but the last digit, which becomes the new check digit."""
+    moved = lambda d: permute_digits(d.substr(F.lit(1), F.length(d) - 1), key, F.lit("card"))
+    return let(let(digits, moved), lambda new: F.concat(new, luhn_digit(new).cast("string")))
 
 
 def _phone(digits: Column, key: Column) -> Column:
@@ -125,7 +160,7 @@ def _refill(found: Column, digits: Column) -> Column:
 
 def pseudonym(found: Column, key: Column) -> Column:
     """What replaces one match of :data:`ANY`."""
-    digits = F.regexp_replace(found, "[^0-9]", "")
+    digits = _digits(found)
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
     return (
         F.when(found.contains("@"), _email(found, key))
@@ -133,7 +168,8 @@ def pseudonym(found: Column, key: Column) -> Column:
         .when(whole(ISO_DATE), _date(found, "yyyy-MM-dd", key))
         .when(whole(DAY_FIRST_DATE), _date(found, "dd/MM/yyyy", key))
         .when(whole(SOCIAL_SECURITY), let(permute_digits(digits, key, F.lit("social")), lambda d: _refill(found, d)))
-        .when(whole(CARD), let(_card(digits, key), lambda d: _refill(found, d)))
+        .when(whole(CARD), let(_card(digits, key), lambda d: _refill(F.replace(found, F.lit(MARK), F.lit("")), d)))
+        .when(whole(GROUPED), found)
         .otherwise(let(_phone(digits, key), lambda d: _refill(found, d)))
     )
 
@@ -144,10 +180,12 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str = "n_
     Null texts stay null and have 0. ``key`` is the secret: the same key gives the same pseudonyms, so
     keep it out of logs and use one for all tables that should stay linked. All other columns stay.
     """
-    secret, found = F.lit(key), fresh_name([*docs.columns, text, count], "found")
+    secret, taken = F.lit(key), [*docs.columns, text, count]
+    marked, found = fresh_name(taken, "marked"), fresh_name(taken, "found")
     replaced = let(
         F.transform(found, lambda m: pseudonym(m, secret)),
-        lambda new: F.array_join(F.zip_with(F.split(text, ANY, -1), new, lambda gap, n: F.concat(gap, F.coalesce(n, F.lit("")))), ""),
+        lambda new: F.array_join(F.zip_with(F.split(marked, ANY, -1), new, lambda gap, n: F.concat(gap, F.coalesce(n, F.lit("")))), ""),
     )
-    located = docs.withColumn(found, found_in(text_or_empty(text), ANY))
-    return located.withColumns({count: F.size(found).cast("bigint"), text: F.when(F.size(found) > 0, replaced).otherwise(F.col(text))}).drop(found)
+    located = docs.withColumn(marked, mark_cards(text_or_empty(text))).withColumn(found, found_in(F.col(marked), ANY))
+    personal = F.filter(found, lambda m: ~m.rlike(f"^{GROUPED}$"))
+    return located.withColumns({count: F.size(personal).cast("bigint"), text: F.when(F.size(found) > 0, replaced).otherwise(F.col(text))}).drop(marked, found)

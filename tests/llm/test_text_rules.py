@@ -61,6 +61,18 @@ def test_pseudonyms_link_and_stay_valid(spark):
     assert pairs.distinct().count() == 30 * 31
 
 
+def test_only_valid_card_numbers_are_replaced(spark):
+    """Invented numbers: a card keeps its pseudonym whatever digits stand beside it; others stay."""
+    card, grouped = "4539148803436467", "4539 1488 0343 6467"
+    texts = [card, f"{card} 123", f"12 {card} 555-123-4567", f"12 {grouped} 123", "9807915762804490 123", "1234-5678-9012-3456", f"{card}1234", "4 5 3 9 1 4 8 8 0 3 4 3 6 4 6 7"]
+    rows = pseudonyms.pseudonymise(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "key").orderBy("id").collect()
+    new = rows[0].text
+    parted = " ".join(new[i : i + 4] for i in range(0, 16, 4))
+    assert new != card and [r.text for r in rows[1:2] + rows[3:7]] == [f"{new} 123", f"12 {parted} 123", *texts[4:7]]
+    assert re.fullmatch(rf"12 {new} \d{{3}}-\d{{3}}-\d{{4}}", rows[2].text) and "555-123-4567" not in rows[2].text
+    assert [r.n_found for r in rows[:7]] == [1, 1, 2, 1, 0, 0, 0] and rows[7].text != texts[7]
+
+
 def test_main_text():
     page = """<body><div class="cookie-notice"><p>We use cookies, as all do, for long.</p></div><div><h1>A &amp; B</h1><p>First, with
       text.<p>Second <b>bold</b>er.<ul><li>one<li>two</ul><script>"<p>no</p>"</script></div><div id="comments"><p>Nice, very nice, indeed.</p></div></body>"""
