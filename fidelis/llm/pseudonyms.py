@@ -18,8 +18,8 @@ from fidelis.llm.text import fresh_name, text_or_empty
 
 EMAIL = r"[A-Za-z0-9_%+-](?:[A-Za-z0-9._%+-]*[A-Za-z0-9_%+-])?@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?![0-9]|\.[0-9])"
-ISO_DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
-DAY_FIRST_DATE = r"(?<![0-9/])[0-9]{2}/[0-9]{2}/[0-9]{4}(?![0-9/])"
+ISO_DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?![0-9-])"
+SLASH_DATE = r"(?<![0-9/])[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}(?![0-9/])"
 SOCIAL_SECURITY = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 #: Runs of digits that can hold card numbers, which have these many digits.
 LONG_RUN = r"[0-9](?<![0-9][0-9])(?:[ -]?[0-9]){12,}+"
@@ -32,14 +32,21 @@ GROUPED = r"(?<![0-9])[0-9]{4}[ -](?:[0-9]{4}[ -][0-9]{4}[ -][0-9]{1,4}|[0-9]{6}
 USUAL = rf"[0-9]+|{GROUPED}|[0-9]{{4}}(?:[ -][0-9]{{4}}){{3}}[ -][0-9]{{1,3}}"
 PHONE = r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])|\+[0-9]{8,15}(?![0-9])"
 #: In the order in which they are looked for at each place of a text; its card numbers are marked before.
-KINDS = {"email": EMAIL, "card": CARD, "address": ADDRESS, "iso_date": ISO_DATE, "day_first_date": DAY_FIRST_DATE, "social_security": SOCIAL_SECURITY, "no_card": GROUPED, "phone": PHONE}
+KINDS = {"email": EMAIL, "card": CARD, "address": ADDRESS, "iso_date": ISO_DATE, "slash_date": SLASH_DATE, "social_security": SOCIAL_SECURITY, "no_card": GROUPED, "phone": PHONE}
 #: E-mail addresses start at the start of a word or after the last match, the others with a digit or sign:
 #: most characters of a text are passed over by these two tests.
 ANY = rf"(?:(?<![A-Za-z0-9_%+-])|\G){EMAIL}|(?=[0-9+(\uFFFF])(?:{'|'.join(p for k, p in KINDS.items() if k != 'email')})"
 
 ROUNDS = 8
-#: Dates are permuted among 270 * 271 days from this one on, up to May 2100; others stay.
-FIRST_DAY, DAYS = "1900-01-01", (270, 271)
+#: Dates are permuted within three periods, so that those of living people stay plausible: up to 1899, up to
+#: May 2100, up to 9999. Each is the day it starts on, counted from the first one, and two factors of its length.
+FIRST_DAY = "0001-01-01"
+PERIODS = ((0, 745, 931), (693_595, 270, 271), (766_765, 538, 5363))
+#: How dates are read and written, in the order in which they are tried.
+DATE_FORMS = (("yyyy-M-d", "yyyy-MM-dd"), ("d/M/yyyy", "dd/MM/yyyy"), ("M/d/yyyy", "MM/dd/yyyy"))
+#: The month comes first only where the second number can't be one. Permuting again until that holds takes more
+#: steps than these once in 10^27 dates.
+MONTHS, MOST_STEPS = 12, 144
 #: Digits of a phone number that are permuted; those before them tell the country.
 PHONE_DIGITS = 10
 
@@ -123,12 +130,28 @@ def _phone(digits: Column, key: Column) -> Column:
     return F.concat(digits.substr(F.lit(1), kept), permute_digits(digits.substr(kept + 1, F.lit(PHONE_DIGITS)), key, F.lit("phone")))
 
 
-def _date(found: Column, form: str, key: Column) -> Column:
-    """Another day in the same form; text that is no day of the calendar, or beyond the range, stays."""
-    day = F.datediff(F.try_to_date(found, form), F.lit(FIRST_DAY).cast("date"))
-    moved = lambda d: feistel(F.floor(d / DAYS[1]), d % DAYS[1], F.lit(DAYS[0]), F.lit(DAYS[1]), key, F.lit("date"))
-    new = let(day, lambda d: let(moved(d), lambda m: F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (m.a * DAYS[1] + m.b).cast("int")), form)))
-    return F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), new).otherwise(found)
+def _other_day(day: Column, key: Column) -> Column:
+    """Another day of the same period, both counted from :data:`FIRST_DAY`."""
+    first, middle, last = (F.struct(*(F.lit(n).cast("bigint").alias(k) for k, n in zip(("start", "a", "b"), p, strict=True))) for p in PERIODS)
+    period = F.when(day < PERIODS[1][0], first).when(day < PERIODS[2][0], middle).otherwise(last)
+    moved = lambda p: feistel(F.floor((day - p.start) / p.b), (day - p.start) % p.b, p.a, p.b, key, F.lit("date"))
+    return let(period, lambda p: let(moved(p), lambda m: p.start + m.a * p.b + m.b))
+
+
+def _date(found: Column, key: Column) -> Column:
+    """Another day in the same form; text that is no day of the calendar stays."""
+    date = lambda day: F.date_add(F.lit(FIRST_DAY).cast("date"), day.cast("int"))
+
+    def written(read: str, write: str) -> Column:
+        new = lambda day: _other_day(day, key)
+        if read.startswith("M"):
+            new = lambda day: F.aggregate(F.sequence(F.lit(1), F.lit(MOST_STEPS)), _other_day(day, key), lambda d, _: F.when(F.dayofmonth(date(d)) > MONTHS, d).otherwise(_other_day(d, key)))
+        day = F.datediff(F.try_to_date(found, read), F.lit(FIRST_DAY).cast("date")).cast("bigint")
+        return let(day, lambda d: F.when(d >= 0, let(new(d), lambda n: F.date_format(date(n), write))))
+
+    padded = F.coalesce(*(written(read, write) for read, write in DATE_FORMS), found)
+    short = found.rlike("(?<![0-9])[0-9](?![0-9])")
+    return let(padded, lambda p: F.when(short, F.regexp_replace(p, "(?<![0-9])0(?=[0-9](?![0-9]))", "")).otherwise(p))
 
 
 def _address(found: Column, key: Column) -> Column:
@@ -165,8 +188,7 @@ def pseudonym(found: Column, key: Column) -> Column:
     return (
         F.when(found.contains("@"), _email(found, key))
         .when(whole(ADDRESS), _address(found, key))
-        .when(whole(ISO_DATE), _date(found, "yyyy-MM-dd", key))
-        .when(whole(DAY_FIRST_DATE), _date(found, "dd/MM/yyyy", key))
+        .when(whole(f"{ISO_DATE}|{SLASH_DATE}"), _date(found, key))
         .when(whole(SOCIAL_SECURITY), let(permute_digits(digits, key, F.lit("social")), lambda d: _refill(found, d)))
         .when(whole(CARD), let(_card(digits, key), lambda d: _refill(F.replace(found, F.lit(MARK), F.lit("")), d)))
         .when(whole(GROUPED), found)

@@ -73,6 +73,17 @@ def test_only_valid_card_numbers_are_replaced(spark):
     assert [r.n_found for r in rows[:7]] == [1, 1, 2, 1, 0, 0, 0] and rows[7].text != texts[7]
 
 
+def test_dates_of_any_form_and_year_are_replaced(spark):
+    """Invented dates: different ones stay different, and the month stays first where it was."""
+    dates = ["12/25/1985", "5/3/1985", "05/03/1985", "1985-3-5", "04/07/1776", "0001-01-01", "9999-12-31", "31/12/2150", *(f"{m}/{d}/1990" for m in (1, 10) for d in range(13, 29))]
+    rows = pseudonyms.pseudonymise(spark.createDataFrame(list(enumerate([*dates, "13/32/1985", "0000-01-01"])), "id int, text string"), "key").orderBy("id").collect()
+    new = [r.text for r in rows]
+    assert all(a != b for a, b in zip(dates, new, strict=False)) and new[-2:] == ["13/32/1985", "0000-01-01"] and len(set(new[8:])) == len(new[8:])
+    numbers = [[int(n) for n in re.split("[/-]", t)] for t in new]
+    assert numbers[1] == numbers[2] == numbers[3][::-1]
+    assert all(m <= 12 < d for m, d, _ in [numbers[0], *numbers[8:-2]]) and all(re.fullmatch(r"[1-9]\d?/[1-9]\d?/\d{4}", t) for t in new[8:24])
+
+
 def test_main_text():
     page = """<body><div class="cookie-notice"><p>We use cookies, as all do, for long.</p></div><div><h1>A &amp; B</h1><p>First, with
       text.<p>Second <b>bold</b>er.<ul><li>one<li>two</ul><script>"<p>no</p>"</script></div><div id="comments"><p>Nice, very nice, indeed.</p></div></body>"""
