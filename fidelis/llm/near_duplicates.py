@@ -29,6 +29,7 @@ from fidelis.operators.materialize import materialize
 
 BAND_REGISTERS = 5
 BANDS = REGISTERS // BAND_REGISTERS
+LEAST_PERCENT = 80
 #: Sets of a family that are compared in one task: two blocks of this many.
 BLOCK = 512
 #: Pairs are verified if their estimate is at most so many standard errors below the threshold.
@@ -68,8 +69,11 @@ def near_duplicates(
     Jaccard similarity of at least ``percent`` / 100. ``component_id`` is the smallest id that links
     lead to; that document is kept. A text with fewer words is one shingle. Documents without words
     (null or empty texts) have no shingles and are linked with nothing. Ids are whole numbers; rows
-    with the same id are one document. Other columns are ignored.
+    with the same id are one document. Other columns are ignored. The bands and classes of sizes find all
+    links from :data:`LEAST_PERCENT` on, so a lower ``percent`` is refused.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"percent must be at least {LEAST_PERCENT}, not {percent}")
     send_small_batches(docs.sparkSession)
     signed = docs.select(F.col(id_column).cast("bigint").alias("id"), _signature(F.col(text), width).alias("s"))
     signed = materialize(signed.select("id", "s.*"), "shingle-registers")

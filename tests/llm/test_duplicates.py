@@ -46,6 +46,11 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert {r.doc_id: (r.component_id, r.n_shingles, r.kept) for r in found} == {i: (root[i], sizes[i], root[i] == i) for i, _ in rows}
 
 
+def test_similarity_below_the_bands_is_refused(spark):
+    with pytest.raises(ValueError, match="at least 80"):
+        near.near_duplicates(spark.createDataFrame([], SCHEMA), percent=79)
+
+
 def test_exact_duplicates_and_a_second_batch(spark, tmp_path):
     index = DigestIndex(spark, f"file://{tmp_path}/index", buckets=3)
     first = spark.createDataFrame([(1, "a", "x", "y"), (5, "a", "x", "y"), (2, None, "x", "y"), (3, "", "x", "y"), (4, "A", "x", "y")], SCHEMA)
