@@ -5,14 +5,15 @@ are alike in kind: the paragraphs of an article, the items of a menu. For each p
 punctuation per block are added up, smoothed over neighbouring paths and multiplied; paths above the
 page's threshold are content. The smallest part of the page that holds nearly all of the content is the
 article, and everything in it is kept in page order, short blocks too, except what is marked as something
-else: menus, adverts, notices, forms, comments.
+else: menus, adverts, notices, forms, comments. The name of an element doesn't count as such a mark where
+the element holds the article, as the wrapper of a page "with sidebar" does.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -39,6 +40,8 @@ MARKS = frozenset(
     "sidebar aside widget widgets menu nav navbar navigation breadcrumb breadcrumbs pagination pager toolbar footer masthead topbar comment comments disqus replies "
     "respond share sharing social related recommended recommendations newsletter subscribe subscription signup login search complementary contentinfo".split()
 )
+#: Beside one of these, such a word tells what the element has or lacks, not what it is.
+HAVING = frozenset("has have with no without".split())
 PUNCTUATION = re.compile(r"[.,;:!?。、،؟…]")
 #: The article holds at least this part of the content's text.
 NEARLY_ALL = 0.8
@@ -50,7 +53,7 @@ _ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:\
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-@dataclass
+@dataclass(eq=False)
 class _Element:
     tag: str
     path: int
@@ -59,19 +62,24 @@ class _Element:
     parent: _Element | None
     depth: int = 0
     in_article: bool = False
+    #: The outermost article that the element is in, and the elements around it, or itself, that are named as beside.
+    article: _Element | None = None
+    named: tuple[_Element, ...] = ()
+    is_named: bool = False
     chars: float = 0.0
     children: list[_Element] = field(default_factory=list)
 
 
-def _is_marked(attributes: str) -> bool:
-    """Whether attributes hide an element or call it something beside the article."""
+def _marks(attributes: str) -> tuple[bool, bool]:
+    """Whether attributes hide an element, and whether they name it as something beside the article."""
+    hidden = named = False
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
-        if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-        if name in ("class", "id", "role") and any(w.lower() in MARKS for w in _WORDS.findall(value)):
-            return True
-    return False
+        hidden |= name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and bool(re.search(r"display\s*:\s*none", value))
+        if name in ("class", "id", "role"):
+            words = ({w.lower() for w in _WORDS.findall(v)} for v in value.split())
+            named |= any(w & MARKS and not w & HAVING for w in words)
+    return hidden, named
 
 
 def blocks(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
@@ -121,10 +129,12 @@ def blocks(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
             at = close(ENDS[tag], frozenset(("ul", "ol", "dl", "table", "select")))
         if tag in VOID or at.depth >= DEEPEST and tag not in NO_TEXT:
             continue
-        marked = tag in BESIDE or tag not in ("html", "body", "main", "article") and bool(token[3].strip()) and _is_marked(token[3])
-        beside = at.beside or marked or tag == "header" and not at.in_article
+        hidden, named = _marks(token[3]) if tag not in ("html", "body", "main", "article") and token[3].strip() else (False, False)
+        beside = at.beside or hidden or tag in BESIDE or tag == "header" and not at.in_article
         path = at.path if tag in INLINE else hash((at.path, tag))
         element = _Element(tag, path, beside, at.silent or tag in NO_TEXT, at, at.depth + 1, at.in_article or tag in ("article", "main"))
+        element.article = at.article or (element if tag in ("article", "main") else None)
+        element.is_named, element.named = named, (*at.named, element) if named else at.named
         if tag not in INLINE:
             at.children.append(element)
         if tag in RAW:  # nothing in it is a tag but its end
@@ -153,10 +163,53 @@ def content_paths(found: list[tuple[_Element, str]]) -> set[int]:
     return {p for p, score in zip(paths, fused, strict=True) if score >= fused.mean()}
 
 
+def outside_named(found: list[tuple[_Element, str]]) -> list[tuple[_Element, str]]:
+    """The blocks that are in no element named as beside the article.
+
+    A name doesn't count if the element holds the page's longest article and less text is outside such
+    elements, or if it holds most of that article, or of the content of a page without one, and hardly any
+    of it is outside.
+    """
+    if not any(element.named for element, _ in found):
+        return found
+    content = [(element, len(block)) for element, block in found]
+
+    def named(element: _Element) -> _Element | None:
+        return next((e for e in element.named if e.is_named), None)
+
+    def held() -> Counter[_Element | None]:
+        sums: Counter[_Element | None] = Counter()
+        for element, n in content:
+            sums[named(element)] += n
+        return sums
+
+    articles: Counter[_Element] = Counter()
+    for element, n in content:
+        if element.article:
+            articles[element.article] += n
+    if articles:
+        (longest, n), *_ = articles.most_common(1)
+        if n > held()[None]:
+            for element in longest.named:
+                element.is_named = False
+    if articles and not named(longest):
+        content = [(element, n) for element, n in content if element.article is longest]
+    else:
+        paths = content_paths(found)
+        content = [(element, len(block)) for element, block in found if element.path in paths]
+    total = sum(n for _, n in content)
+    while (sums := held())[None] < (1 - NEARLY_ALL) * total:
+        most, n = max(((e, n) for e, n in sums.items() if e), key=lambda x: x[1])
+        if n <= total / 2:
+            break
+        most.is_named = False
+    return [x for x in found if not named(x[0])]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in page order, an empty line between them; empty if there is none."""
     root, found = blocks(page or "")
-    wanted = [x for x in found if not x[0].beside]
+    wanted = outside_named([x for x in found if not x[0].beside])
     if not wanted:
         return ""
     paths = content_paths(wanted)

@@ -91,6 +91,19 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "a<b", "<div>" * 5000 + "x")] == ["", "", "", "a<b", "x"]
 
 
+def test_wrappers_with_telling_names_keep_their_article():
+    text, comment = "<p>First, a long sentence, with commas.</p><p>Second, another one, as long.</p>", "<p>Nice, very nice, indeed, I say.</p>"
+    wanted = "First, a long sentence, with commas.\n\nSecond, another one, as long."
+    for start, end in (
+        ('<div class="content has-sidebar">', "</div>"),
+        ('<div id="page" class="no-comments"><article>', "</article></div>"),
+        ('<div class="layout-sidebar"><div class="social-page">', "</div></div>"),
+        ('<div class="search-page"><main>', "</main></div>"),
+    ):
+        inner = f'{start}{text}<div id="comments">{comment}</div><div class="sidebar">{comment}</div>{end}'
+        assert html_text.main_text(f"<body><nav>Menu</nav>{inner}<footer>Us</footer></body>") == wanted
+
+
 def test_url_verdicts(spark):
     urls = [None, "no scheme", "http://X.example.NET/en/1", "http://a.net/", "https://www.bad.example.com/p/?utm_source=a#top", "http://good.example.com/p", "http://q.org/fr/x"]
     listed = spark.createDataFrame([("http://bad.example.com/p",), (None,), ("http://bad.example.com/p/",)], "url string")
