@@ -16,7 +16,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fidelis.llm.text import text_or_empty
+from fidelis.llm.text import fresh_name, text_or_empty
 from fidelis.operators.materialize import materialize
 
 #: Texts with more copies than this are matched by a broadcast, of one small row for each such text:
@@ -54,25 +54,33 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_column: str = "doc_id",
 
     Of equal texts within a batch, the row with the largest id stays; a text that the index knows
     from an earlier batch is represented by that batch's document. ``group_size`` counts the rows
-    of the batch with the text. Rows that repeat the id and the text of the one that stays are the
-    same document and are marked as kept too. Other columns are ignored.
+    of the batch with the text. Of rows that repeat both the id and the text of the one that stays,
+    one is marked as kept. Other columns are ignored.
     """
-    digests = materialize(docs.select(F.col(id_column).alias("id"), F.unhex(F.sha2(text_or_empty(text), 256)).alias("digest")), "digests")
-    groups = digests.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    digests = docs.select(F.col(id_column).alias("id"), F.unhex(F.sha2(text_or_empty(text), 256)).alias("digest"))
+    digests = materialize(digests.withColumn("row", F.monotonically_increasing_id()), "digests")
+    groups = digests.groupBy("digest").agg(F.max(F.struct("id", "row")).alias("last"), F.count(F.lit(1)).alias("group_size"))
+    groups = groups.select("digest", F.col("last.id").alias("keep_id"), F.col("last.row").alias("keep_row"), "group_size")
     index.append_new(groups)
-    texts = materialize(groups.drop("keep_id").join(index.read(), "digest"), "digest-groups")
+    texts = materialize(groups.withColumnRenamed("keep_id", "last_id").join(index.read(), "digest"), "digest-groups")
+    # Where an earlier batch's document stands for the text, this batch may hold it again beside larger ids.
+    earlier = texts.where(~F.col("last_id").eqNullSafe(F.col("keep_id"))).select("digest", "keep_id")
+    if not earlier.isEmpty():
+        again = digests.join(earlier, "digest").where("id = keep_id").groupBy("digest").agg(F.max("row").alias("again"))
+        texts = materialize(texts.join(again, "digest", "left").withColumn("keep_row", F.coalesce("again", "keep_row")).drop("again"), "digest-groups")
+    texts = texts.drop("last_id")
 
     hot = F.broadcast(texts.where(F.col("group_size") > HOT_COPIES).withColumnRenamed("digest", "hot_digest"))
     of_hot = digests.join(hot, F.col("digest") == F.col("hot_digest")).drop("hot_digest")
     others = digests.join(hot.select("hot_digest"), F.col("digest") == F.col("hot_digest"), "left_anti")
     return (
-        of_hot.select("id", "digest", "group_size", "keep_id")
+        of_hot.select("id", "row", "digest", "group_size", "keep_id", "keep_row")
         .unionByName(others.join(texts.where(F.col("group_size") <= HOT_COPIES), "digest"))
         .select(
             F.col("id").alias(id_column),
             "keep_id",
             "group_size",
-            F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+            (F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("row") == F.col("keep_row"))).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
     )
@@ -80,5 +88,14 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_column: str = "doc_id",
 
 def drop_copies(docs: DataFrame, index: DigestIndex, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that :func:`deduplicate` keeps, with all their columns."""
-    dropped = materialize(deduplicate(docs, index, id_column, text).where(~F.col("kept")).select(id_column), "exact-copies")
-    return docs.join(dropped, id_column, "left_anti").select(docs.columns)
+    found = deduplicate(docs, index, id_column, text).where(~F.col("kept"))
+    repeats = F.col(id_column).eqNullSafe(F.col("keep_id")).alias("repeats")
+    copies = materialize(found.select(F.col(id_column).alias("copy_id"), F.col("text_sha256").alias("copy_digest"), repeats).distinct(), "exact-copies")
+    digest = fresh_name([*docs.columns, *copies.columns], "digest")
+    rows = docs.withColumn(digest, F.sha2(text_or_empty(text), 256))
+    same = rows[id_column].eqNullSafe(copies["copy_id"]) & (rows[digest] == copies["copy_digest"])
+    kept = rows.join(copies, same, "left_anti")
+    repeated = copies.where("repeats")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates([id_column, digest]))
+    return kept.select(docs.columns)

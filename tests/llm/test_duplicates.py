@@ -51,6 +51,16 @@ def test_similarity_below_the_bands_is_refused(spark):
         near.near_duplicates(spark.createDataFrame([], SCHEMA), percent=79)
 
 
+def test_copies_are_dropped_by_row(spark, tmp_path):
+    """A row repeated with its id stays once; an id's other text stays when one of its texts is a copy."""
+    index = DigestIndex(spark, f"file://{tmp_path}/index", buckets=3)
+    docs = spark.createDataFrame([(1, "a", "x", "y"), (1, "b", "x", "y"), (2, "a", "x", "y"), (2, "a", "x", "y"), (None, "a", "x", "y")], SCHEMA)
+    for _ in range(2):
+        assert sorted((r.doc_id, r.text) for r in drop_copies(docs, index).collect()) == [(1, "b"), (2, "a")]
+    later = spark.createDataFrame([(2, "a", "x", "y"), (2, "a", "x", "y"), (9, "a", "x", "y")], SCHEMA)
+    assert sorted((r.doc_id, r.kept) for r in deduplicate(later, index).collect()) == [(2, False), (2, True), (9, False)]
+
+
 def test_exact_duplicates_and_a_second_batch(spark, tmp_path):
     index = DigestIndex(spark, f"file://{tmp_path}/index", buckets=3)
     first = spark.createDataFrame([(1, "a", "x", "y"), (5, "a", "x", "y"), (2, None, "x", "y"), (3, "", "x", "y"), (4, "A", "x", "y")], SCHEMA)
