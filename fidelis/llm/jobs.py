@@ -12,12 +12,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fidelis.llm import bpe, exact_dedup, html_text, mixing, near_duplicates, pseudonyms, quality, secrets, toxicity
-from fidelis.llm.text import text_or_empty
+from fidelis.llm import alignment, bpe, exact_dedup, html_text, mixing, near_duplicates, packing, pseudonyms, quality, secrets, toxicity, vector_codes
+from fidelis.llm.word_tokens import WordTokenizer
 from fidelis.session import shared_dir
 from fidelis.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 TOXIC_FROM = 0.5
 #: Key of the pseudonyms where the setting fidelis.pseudonym.key has none; set it for data that leaves the team.
 DEFAULT_PSEUDONYM_KEY = "fidelis"
@@ -103,3 +105,24 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return html_text.extract_text(pages).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def vector_codes_with_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's code and error, with its label's total error and a digest of the codebooks."""
+    found = vector_codes.encode_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding"))
+    return vector_codes.with_group_error(found.rows).select("vec_id", "code", "error", "label_error", F.lit(found.digest()).alias("codebooks_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, folder: str | None = None, capacity: int = 2048) -> DataFrame:
+    """Where the pieces of every document lie in training sequences of ``capacity`` tokens."""
+    tokenizer = WordTokenizer(spark, os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE))
+    pieces = packing.cut_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer, capacity)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")), capacity)
+
+
+def aligned_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how common their pairs are in all of them."""
+    paths = (os.path.join(folder or os.environ["TOKENIZER_DIR"], name) for name in (TOKENIZER_FILE, PIECE_MODEL_FILE))
+    found = alignment.align_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), *paths)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", *alignment.FIGURES, digest.alias("groups_sha256"))
