@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from fidelis.llm.bpe import PIECE_PATTERN, byte_characters
 from fidelis.llm.perfect_hash import PerfectHash
-from fidelis.llm.text import fresh_name, send_small_batches
+from fidelis.llm.text import fresh_name, held_by_worker, send_small_batches
 from fidelis.operators.materialize import materialize
 
 #: Distinct pairs that share a perfect hash, about.
@@ -123,9 +123,8 @@ class Aligned:
         return ["".join(names[start:end])[:-1] for start, end in zip([0, *ends], ends, strict=False)]
 
 
-@lru_cache(maxsize=1)
 def _pair(shared: Broadcast) -> TokenizerPair:
-    return TokenizerPair(*shared.value)
+    return held_by_worker(shared, lambda: TokenizerPair(*shared.value))
 
 
 def align_documents(docs: DataFrame, bpe_path: str, pieces_path: str, text: str = "text") -> DataFrame:

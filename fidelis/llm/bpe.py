@@ -27,7 +27,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fidelis.llm.text import send_small_batches
+from fidelis.llm.text import held_by_worker, send_small_batches
 
 #: How byte-level tokenizers part a text before merging: contractions, words, numbers, other signs, white space.
 PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -39,7 +39,7 @@ SHORT_PIECE = 64
 #: The rank of a pair of tokens that never merge.
 NO_MERGE = 1 << 30
 #: Words and pieces that a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Words that are merged side by side.
 SIDE_BY_SIDE = 50_000
 
@@ -311,9 +311,6 @@ def decode(vocabulary: Vocabulary, ids: Iterable[int], step: int = 1 << 16) -> s
     return "".join(parts)
 
 
-_ENCODERS: dict[str, Encoder] = {}
-
-
 class Tokenizer:
     """A tokenizer file whose encoding and decoding are column expressions."""
 
@@ -350,10 +347,7 @@ class Tokenizer:
 
 def _encoder(path: str, content: str) -> Encoder:
     """One encoder for each tokenizer file and Python worker; what it remembers serves later tasks too."""
-    key = f"{path} {hash(content)}"
-    if key not in _ENCODERS:
-        _ENCODERS[key] = Encoder(Vocabulary.from_json(content))
-    return _ENCODERS[key]
+    return held_by_worker(f"{path} {hash(content)}", lambda: Encoder(Vocabulary.from_json(content)))
 
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", into: str = "token_ids") -> DataFrame:

@@ -7,7 +7,7 @@
    other with a probability of 2e-9, while unrelated ones hardly ever meet.
 3. Within a family, pairs whose estimated similarity (corrected for chance collisions) could reach
    the threshold are verified on their whole sets, unless they are connected already. Large families
-   are dealt out in blocks by size of set; each pair of blocks that can hold links is a task of its
+   are dealt out in blocks by size of set, bounded by the number of sets and by their shingles; each pair of blocks that can hold links is a task of its
    own and returns a few links that connect what it found, never all pairs.
 
 The confirmed links' connected components are the groups of near duplicates.
@@ -30,8 +30,8 @@ from fidelis.operators.materialize import materialize
 BAND_REGISTERS = 5
 BANDS = REGISTERS // BAND_REGISTERS
 LEAST_PERCENT = 80
-#: Sets of a family that are compared in one task: two blocks of this many.
-BLOCK = 512
+#: Sets of a family that are compared in one task: two blocks of this many, with about so many shingles at most.
+BLOCK, BLOCK_SHINGLES = 512, 1 << 20
 #: Pairs are verified if their estimate is at most so many standard errors below the threshold.
 STANDARD_ERRORS = 5
 
@@ -113,8 +113,8 @@ def _tasks(members: DataFrame) -> DataFrame:
     blocks of the same or the next class of sizes (by factors of 1.25) meet.
     """
     members = materialize(members.withColumn("sizes", F.floor(F.log(F.col("n").cast("double")) / np.log(1.25))), "family-members")
-    by_size = members.groupBy("component", "sizes").agg(F.count(F.lit(1)).alias("rows"))
-    families = by_size.groupBy(F.col("component").alias("family")).agg(F.sum("rows").alias("all_rows"), F.map_from_entries(F.collect_list(F.struct("sizes", F.ceil(F.col("rows") / BLOCK)))).alias("blocks"))
+    by_size = members.groupBy("component", "sizes").agg(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    families = by_size.groupBy(F.col("component").alias("family")).agg(F.sum("blocks").alias("all_blocks"), F.map_from_entries(F.collect_list(F.struct("sizes", F.ceil("blocks")))).alias("blocks"))
     own, after, before = (F.coalesce(F.try_element_at("blocks", F.col("sizes") + d), F.lit(0)) for d in (0, 1, -1))
     upto = lambda n: F.when(n > 0, F.sequence(F.lit(0).cast("bigint"), n - 1)).otherwise(F.array().cast("array<bigint>"))
     name = lambda *parts: F.xxhash64("component", *parts)
@@ -127,7 +127,7 @@ def _tasks(members: DataFrame) -> DataFrame:
     return (
         members.join(families, F.col("component") == F.col("family"))
         .withColumn("block", F.pmod(F.xxhash64("first"), own))
-        .withColumn("task", F.explode(F.when(F.col("all_rows") <= BLOCK, F.array(name())).otherwise(tasks)))
+        .withColumn("task", F.explode(F.when(F.col("all_blocks") <= 1, F.array(name())).otherwise(tasks)))
         .select("task", "first", "registers")
     )
 

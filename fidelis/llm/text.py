@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Hashable
+from typing import Any
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,3 +41,18 @@ def send_small_batches(spark: SparkSession) -> None:
     usual batches of 64 MB would take much of an executor's memory beside its heap.
     """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+_HELD: dict[Hashable, Any] = {}
+
+
+def held_by_worker(key: Hashable, build: Callable[[], Any]) -> Any:
+    """What ``build`` returns for ``key``, kept by this Python worker until it is asked for another key.
+
+    Workers live on from stage to stage. One that encodes texts has no need of the examples and words that
+    it scored them with before.
+    """
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = build()
+    return _HELD[key]

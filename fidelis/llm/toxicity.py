@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fidelis.llm.text import send_small_batches
+from fidelis.llm.cover_tree import joined_ranges
+from fidelis.llm.text import held_by_worker, send_small_batches
 from fidelis.operators.materialize import materialize
 
 #: Labelled rows that the index is fitted on, at most; taken in the order of a hash of their ids.
@@ -35,7 +35,8 @@ NEIGHBOURS = 15
 BLOCK = 64
 PREFIXES = range(4, 9)
 TWICE = "*2"
-REMEMBERED_WORDS = 100_000
+#: Words, and sets of terms with their scores, that a Python worker remembers.
+REMEMBERED_WORDS, REMEMBERED_SCORES = 50_000, 10_000
 
 _words = regex.compile(r"[^\W\d_]+").findall
 
@@ -69,7 +70,8 @@ class ExampleIndex:
     idf: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
-    weights: np.ndarray
+    #: For each term of each block (block * terms + term, ascending) the examples that have it, with its weight.
+    postings: tuple[np.ndarray, np.ndarray, np.ndarray]
     block_max: np.ndarray
     base_rate: float
     votes: np.ndarray
@@ -80,20 +82,29 @@ class ExampleIndex:
         """``examples`` are (id, label, chosen terms); ``others`` counts those without any, which have no vector."""
         term_ids = {t: i for i, t in enumerate(chosen)}
         examples = sorted(examples, key=lambda e: (sorted(term_ids[t] for t in e[2]), e[0]))  # alike ones share a block
-        dense = np.zeros((len(examples), len(chosen)), np.float32)
-        for row, example in enumerate(examples):
-            dense[row, [term_ids[t] for t in example[2]]] = 1
-        idf = np.log((1 + others + len(examples)) / (1 + dense.sum(axis=0))) + 1
-        dense *= idf
-        dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-12)
-        starts = np.arange(0, len(examples), BLOCK)
-        block_max = np.maximum.reduceat(dense, starts, axis=0) if len(examples) else np.zeros((0, len(chosen)), np.float32)
-        index = cls(term_ids, idf, np.array([e[0] for e in examples], np.int64), np.array([e[1] for e in examples], float), dense, block_max, (toxic_others + 0.5) / (others + 1), np.array([0.0, 1.0]), np.array([0.0, 1.0]))
+        term = np.array([term_ids[t] for e in examples for t in e[2]], np.int64)
+        row = np.repeat(np.arange(len(examples)), [len(e[2]) for e in examples])
+        idf = np.log((1 + others + len(examples)) / (1 + np.bincount(term, minlength=len(chosen)))) + 1
+        weight = idf[term] / np.sqrt(np.bincount(row, idf[term] ** 2, len(examples)))[row]
+        block_max = np.zeros((-(-len(examples) // BLOCK), len(chosen)), np.float32)
+        np.maximum.at(block_max, (row // BLOCK, term), weight)
+        slot = row // BLOCK * len(chosen) + term
+        order = np.argsort(slot, kind="stable")
+        postings = slot[order], row[order].astype(np.int32), weight[order].astype(np.float32)
+        index = cls(term_ids, idf, np.array([e[0] for e in examples], np.int64), np.array([e[1] for e in examples], float), postings, block_max, (toxic_others + 0.5) / (others + 1), np.array([0.0, 1.0]), np.array([0.0, 1.0]))
         votes = np.array([index.vote(example[2], row)[0] for row, example in enumerate(examples)])
         if len(votes):
             index.votes, index.rates = _monotone_fit(votes, index.labels)
         return index
 
+    def _cosines(self, block: int, terms: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """The cosine of a query with every example of a block, from the postings of the query's terms."""
+        slots, rows, weights = self.postings
+        wanted = block * len(self.term_ids) + terms
+        start, end = np.searchsorted(slots, wanted), np.searchsorted(slots, wanted, "right")
+        at = joined_ranges(start, end)
+        return np.bincount(rows[at] - block * BLOCK, weights[at] * np.repeat(query, end - start), BLOCK)
+
     def nearest(self, found: list[str], without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the nearest examples that share a term, nearest first; ties by row."""
         at = np.array([self.term_ids[t] for t in found])
@@ -104,7 +115,7 @@ class ExampleIndex:
             if bounds[block] <= 0 or len(rows) == NEIGHBOURS and bounds[block] < cosines[-1] - 1e-6:
                 break
             own = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.ids)))
-            near = self.weights[own][:, at] @ query
+            near = self._cosines(block, at, query)[: len(own)]
             rows, cosines = np.concatenate([rows, own]), np.concatenate([cosines, near])
             use = (cosines > 0) & (rows != without)
             rows, cosines = rows[use], cosines[use]
@@ -181,17 +192,16 @@ class _ChosenTerms(dict):
         return found
 
 
-@lru_cache(maxsize=1)
 def _remembered(shared) -> tuple[ExampleIndex, _ChosenTerms, dict[tuple[str, ...], tuple[float, list[int]]]]:
     """The broadcast index with what a worker has found out so far: the terms of words, the scores of terms."""
-    return shared.value, _ChosenTerms(shared.value.term_ids), {}
+    return held_by_worker(shared, lambda: (shared.value, _ChosenTerms(shared.value.term_ids), {}))
 
 
 def score_documents(docs: DataFrame, index: ExampleIndex, text: str = "text", into: str = "toxicity") -> DataFrame:
     """``docs`` with a column ``into`` of score (0 to 1) and evidence, the ids of the nearest labelled examples.
 
     Every text is read whole; null and empty ones have no terms. The index is bounded by
-    :data:`MAX_EXAMPLES` times :data:`MAX_TERMS` and is broadcast.
+    :data:`MAX_EXAMPLES` and :data:`MAX_TERMS` and is broadcast.
     """
     send_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(index)
@@ -206,7 +216,7 @@ def score_documents(docs: DataFrame, index: ExampleIndex, text: str = "text", in
                 if own := of_word[word]:
                     counts.update(own)
             found = tuple(sorted(t for term, n in counts.items() for t in ((term, term + TWICE) if n > 1 else (term,)) if t in index.term_ids))
-            if len(known) > REMEMBERED_WORDS:
+            if len(known) > REMEMBERED_SCORES:
                 known.clear()
             if found not in known:
                 known[found] = index.score(list(found))

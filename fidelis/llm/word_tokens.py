@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fidelis.llm.bpe import byte_characters
-from fidelis.llm.text import send_small_batches
+from fidelis.llm.text import held_by_worker, send_small_batches
 
 WORD_END = "</w>"
 #: Unicode's white space, for a character class.
@@ -73,9 +72,8 @@ class WordEncoder:
         return self.ids[np.array(self.merge("\n".join(words)), np.int64)]
 
 
-@lru_cache(maxsize=1)
 def _encoder(shared: Broadcast) -> WordEncoder:
-    return WordEncoder(shared.value)
+    return held_by_worker(shared, lambda: WordEncoder(shared.value))
 
 
 class WordTokenizer:
