@@ -1,22 +1,18 @@
 """Customer segmentation: z-scored recency, frequency and spend, k-means, named segments.
 
 Scaling statistics are one global aggregate (a single row, broadcast).
-k-means is MLlib's distributed Lloyd iteration with the parallel k-means++
-start; only the k centres travel to the driver each round. To make a fit
-repeatable the points are hash-partitioned on the customer id and sorted
-within partitions before fitting, so a given seed sees the same layout.
+k-means runs all of its starts side by side (see :mod:`fidelis.operators.kmeans`);
+only sums per start and centre travel to the driver each round.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fidelis.operators import kmeans
 from fidelis.operators.joins import broadcast_if_small
 from fidelis.operators.materialize import materialize
 from fidelis.operators.quantiles import approx_quantiles, exact_quantiles
@@ -62,16 +58,19 @@ def scale_features(features: DataFrame, stats: DataFrame | None = None) -> DataF
 
 @dataclass
 class SegmentationModel:
-    """A fitted k-means model with the scaling it was fitted on and, if they have any, its clusters' names."""
+    """Fitted centres with the scaling they were fitted on and, if they have any, their clusters' names.
 
-    model: KMeansModel
+    ``centres`` has a row per cluster: its number from 1 and the centre's coordinates, as in :func:`standardised_centres`.
+    """
+
+    centres: DataFrame
     stats: DataFrame
     cost: float | None = None
     names: DataFrame | None = None
 
     def save(self, folder: str) -> None:
         """Write all that scoring needs to a new ``folder``."""
-        self.model.save(f"{folder}/centres")
+        self.centres.write.parquet(f"{folder}/centres")
         self.stats.write.parquet(f"{folder}/scaling")
         if self.names:
             self.names.write.parquet(f"{folder}/names")
@@ -79,62 +78,30 @@ class SegmentationModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SegmentationModel:
         """A model with named clusters, as :meth:`save` wrote it."""
-        scaling, names = (spark.read.parquet(f"{folder}/{part}") for part in ("scaling", "names"))
-        return cls(KMeansModel.load(f"{folder}/centres"), scaling, names=names)
+        centres, scaling, names = (spark.read.parquet(f"{folder}/{part}") for part in ("centres", "scaling", "names"))
+        return cls(centres, scaling, names=names)
 
     def segments_of(self, features: DataFrame) -> DataFrame:
         """(customer_id, segment) of customers, new ones too, with all features present."""
-        clustered = assign_to_model(scale_features(features, self.stats), self.model)
+        clustered = assign_clusters(scale_features(features, self.stats).dropna(subset=Z_FEATURES), self.centres)
         return clustered.join(F.broadcast(self.names), "cluster").select("customer_id", "segment")
 
 
-#: Starts of the k-means fits, of which the best is kept: single starts often end in a poor local optimum.
+#: Starts of the k-means fit, of which the best is kept: single starts often end in a poor local optimum.
 SEEDS = (7, 11, 42, 101, 202, 303, 404, 505, 606, 707)
 
 
-def _points(scaled: DataFrame, partitions: int | None) -> DataFrame:
-    """Feature vectors in ``partitions`` parts, by default as many as the session shuffles into."""
-    partitions = partitions or int(scaled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    points = scaled.dropna(subset=Z_FEATURES).repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
-    return VectorAssembler(inputCols=Z_FEATURES, outputCol="features").transform(points)
-
+def kmeans_fit(scaled: DataFrame, k: int = 4, seeds: tuple[int, ...] = SEEDS) -> tuple[DataFrame, float]:
+    """The best of several seeded k-means fits on the z-vectors: its centres (see :class:`SegmentationModel`) and cost."""
+    found = kmeans.fit(scaled.dropna(subset=Z_FEATURES), Z_FEATURES, k, seeds)
+    columns = ", ".join(f"c_{z} double" for z in Z_FEATURES)
+    rows = [(i + 1, *centre) for i, centre in enumerate(found.centres)]
+    return scaled.sparkSession.createDataFrame(rows, f"cluster int, {columns}"), found.cost
 
-def kmeans_fit(
-    scaled: DataFrame,
-    k: int = 4,
-    seeds: tuple[int, ...] = SEEDS,
-    max_iter: int = 500,
-    tol: float = 1e-9,
-    partitions: int | None = None,
-) -> tuple[KMeansModel, float]:
-    """Best of several seeded k-means fits on the z-vectors, by training cost.
 
-    Fits that haven't converged after ``max_iter`` iterations are left out; if none has, that is an error.
-    """
-    points = _points(scaled, partitions).persist(StorageLevel.MEMORY_AND_DISK)
-    best, best_cost = None, float("inf")
-    try:
-        for seed in seeds:
-            model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features", initSteps=5).fit(points)
-            cost = model.summary.trainingCost
-            if model.summary.numIter < max_iter and cost < best_cost:
-                best, best_cost = model, cost
-    finally:
-        points.unpersist()
-    if best is None:
-        raise RuntimeError(f"no k-means fit converged within {max_iter} iterations")
-    return best, best_cost
-
-
-def assign_to_model(scaled: DataFrame, model: KMeansModel) -> DataFrame:
-    """(customer_id, cluster) with clusters numbered from 1."""
-    pts = VectorAssembler(inputCols=Z_FEATURES, outputCol="features").transform(scaled.dropna(subset=Z_FEATURES))
-    return model.transform(pts).select("customer_id", (F.col("prediction") + 1).cast("int").alias("cluster"))
-
-
-def kmeans_centres(scaled: DataFrame, model: KMeansModel) -> DataFrame:
+def kmeans_centres(scaled: DataFrame, centres: DataFrame) -> DataFrame:
     """Centre coordinates and sizes, as the mean z-vector of each cluster's customers."""
-    assigned = assign_to_model(scaled, model).join(scaled, "customer_id")
+    assigned = assign_clusters(scaled.dropna(subset=Z_FEATURES), centres, keep=Z_FEATURES)
     return assigned.groupBy("cluster").agg(
         *[F.avg(z).alias(z) for z in Z_FEATURES], F.count(F.lit(1)).alias("customers")
     )
@@ -150,8 +117,8 @@ def standardised_centres(stats: DataFrame, centres: dict[int, tuple[float, float
     )
 
 
-def assign_clusters(scaled: DataFrame, centres_z: DataFrame) -> DataFrame:
-    """Nearest centre by Euclidean distance in z-space; ties go to the lower number.
+def assign_clusters(scaled: DataFrame, centres_z: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Nearest centre by Euclidean distance in z-space, with the columns ``keep``; ties go to the lower number.
 
     The centres (k rows) are gathered into one array column and broadcast,
     so each customer is scored in a single projection.
@@ -172,7 +139,7 @@ def assign_clusters(scaled: DataFrame, centres_z: DataFrame) -> DataFrame:
         ),
     )
     best = F.array_min(dist)
-    return joined.select("customer_id", best["cluster"].cast("int").alias("cluster"))
+    return joined.select("customer_id", best["cluster"].cast("int").alias("cluster"), *keep)
 
 
 def label_segments(clustered: DataFrame, names: dict[int, str] = SEGMENT_NAMES) -> DataFrame:
@@ -204,7 +171,7 @@ def name_clusters(features_by_cluster: DataFrame) -> DataFrame:
     return spark.createDataFrame(list(names.items()), "cluster int, segment string")
 
 
-def customer_segmentation(features: DataFrame, seeds: tuple[int, ...] = SEEDS, partitions: int | None = None) -> tuple[DataFrame, SegmentationModel]:
+def customer_segmentation(features: DataFrame, seeds: tuple[int, ...] = SEEDS) -> tuple[DataFrame, SegmentationModel]:
     """Segment per complete customer, with features, and the fitted model.
 
     Returns (customer_id, segment, recency_days, frequency, total_spend, cltv)
@@ -213,12 +180,12 @@ def customer_segmentation(features: DataFrame, seeds: tuple[int, ...] = SEEDS, p
     features = materialize(features, "segment-features")
     stats = feature_stats(features)
     scaled = materialize(scale_features(features, stats), "segment-scaled")
-    model, cost = kmeans_fit(scaled, 4, seeds, partitions=partitions)
-    clustered = assign_to_model(scaled, model).join(features, "customer_id")
+    centres, cost = kmeans_fit(scaled, 4, seeds)
+    clustered = assign_clusters(scaled, centres).join(features, "customer_id")
     means = clustered.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in FEATURES])
     names = name_clusters(means)
     out = clustered.join(F.broadcast(names), "cluster").select("customer_id", "segment", *FEATURES, "cltv")
-    return out, SegmentationModel(model, stats, cost, names)
+    return out, SegmentationModel(centres, stats, cost, names)
 
 
 def segment_median_cltv(labelled: DataFrame, features: DataFrame) -> DataFrame:
@@ -251,3 +218,23 @@ def segment_points(labelled: DataFrame, features: DataFrame, lo: float = 0.0, hi
     return rows.filter(F.col("total_spend").between(lo, hi)).select(
         "customer_id", "segment", "recency_days", "total_spend", F.log(F.col("frequency")).alias("log_frequency")
     )
+
+
+def segment_profile(segmented: DataFrame) -> DataFrame:
+    """Size and mean features of each named segment: the figures behind the names."""
+    means = {"mean_recency": "recency_days", "mean_frequency": "frequency", "mean_spend": "total_spend", "mean_cltv": "cltv"}
+    return segmented.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"), *(F.avg(c).alias(name) for name, c in means.items()))
+
+
+def rescore(fit_on: DataFrame, fit_as_of: str, later: DataFrame, later_as_of: str, folder: str) -> DataFrame:
+    """Segments of two sets of features by one model, which is fitted on the first and kept in ``folder``.
+
+    The later set is scored with the stored scaling, centres and names; nothing is fitted again. Returns one
+    row per customer and set with its as-of date.
+    """
+    segmented, fitted = customer_segmentation(fit_on)
+    fitted.save(folder)
+    later = materialize(later, "later-features")
+    scored = SegmentationModel.load(fit_on.sparkSession, folder).segments_of(later).join(later, "customer_id")
+    sets = [df.select("customer_id", F.lit(day).cast("date").alias("as_of"), "segment", *FEATURES) for df, day in ((segmented, fit_as_of), (scored, later_as_of))]
+    return sets[0].unionByName(sets[1])

@@ -314,10 +314,10 @@ def kmeans_centres(spark: SparkSession, data_dir: str, output_dir: str | None =
     features = materialize(Analysis(spark, data_dir).features, "features")
     stats = segments.feature_stats(features)
     scaled = materialize(segments.scale_features(features, stats), "scaled")
-    model, cost = segments.kmeans_fit(scaled)
+    centres, cost = segments.kmeans_fit(scaled)
     root = output_dir or default_output_dir(spark)
-    segments.SegmentationModel(model, stats, cost).save(f"{root}/models/kmeans_centres/{new_version()}")
-    return segments.kmeans_centres(scaled, model)
+    segments.SegmentationModel(centres, stats, cost).save(f"{root}/models/kmeans_centres/{new_version()}")
+    return segments.kmeans_centres(scaled, centres)
 
 
 def _segment_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,9 @@ import random
 import numpy as np
 import pytest
 
-from fidelis.operators import segments
+from pyspark.sql import functions as F
+
+from fidelis.operators import kmeans, segments
 
 # Made-up customers in four planted groups of (recency_days, frequency, total_spend).
 GROUPS = {
@@ -43,7 +45,7 @@ def test_scale_features_are_z_scores(planted):
 
 def test_segmentation_recovers_planted_groups(planted):
     df, truth = planted
-    out, fitted = segments.customer_segmentation(df, partitions=3)
+    out, fitted = segments.customer_segmentation(df)
     got = {r["customer_id"]: r["segment"] for r in out.collect()}
     assert len(got) == 240
     assert got == {c: truth[c] for c in got}
@@ -51,7 +53,7 @@ def test_segmentation_recovers_planted_groups(planted):
 
 
 def test_saved_model_scores_new_customers(planted, spark, tmp_path):
-    _, fitted = segments.customer_segmentation(planted[0], partitions=3)
+    _, fitted = segments.customer_segmentation(planted[0])
     fitted.save(f"{tmp_path}/model")
     new = spark.createDataFrame(
         [(900 + i, int(r), int(f), s) for i, (r, f, s) in enumerate(GROUPS.values())],
@@ -80,3 +82,30 @@ def test_segment_sizes_share(spark):
     labelled = spark.createDataFrame(rows, "customer_id bigint, cluster int, segment string")
     got = {r["segment"]: (r["customers"], r["share"]) for r in segments.segment_sizes(labelled).collect()}
     assert got == {"A": (3, 42.9), "B": (4, 57.1)}
+
+
+def test_kmeans_settles_near_the_best_fit(spark):
+    """Every centre is the mean of its nearest points, and the cost is that of the planted groups, ties and copies included."""
+    rnd = random.Random(3)
+    points = [(x + rnd.gauss(0, 0.1), y + rnd.gauss(0, 0.1)) for x, y in ((0, 0), (0, 3), (4, 0), (9, 9)) for _ in range(50)] + [(0.0, 0.0)] * 30
+    found = kmeans.fit(spark.createDataFrame([(i, *p) for i, p in enumerate(points)], "id int, x double, y double"), ["x", "y"], 4, (1, 2, 3))
+    far = ((np.array(points)[:, None] - np.array(found.centres)[None]) ** 2).sum(axis=2)
+    means = [np.array(points)[far.argmin(axis=1) == i].mean(axis=0) for i in range(4)]
+    assert np.allclose(means, found.centres, atol=1e-9) and found.cost == pytest.approx(far.min(axis=1).sum())
+    assert sorted(np.bincount(far.argmin(axis=1))) == [50, 50, 50, 80]
+    few = kmeans.fit(spark.createDataFrame([(1.0,), (1.0,), (2.0,)], "x double"), ["x"], 4, (1,))
+    assert sorted(few.centres) == [[1.0], [2.0]] and few.cost == 0
+
+
+def test_rescoring_uses_the_kept_model(planted, spark, tmp_path):
+    df, truth = planted
+    later = df.where("customer_id % 3 = 0").withColumn("recency_days", F.col("recency_days") + 1)
+    rows = segments.rescore(df, "2022-12-31", later, "2023-05-31", f"{tmp_path}/model").collect()
+    assert len(rows) == 240 + 80 and all(r.segment == truth[r.customer_id] for r in rows)
+    assert {(str(r.as_of), r.customer_id % 3) for r in rows if str(r.as_of) > "2023"} == {("2023-05-31", 0)}
+
+
+def test_profile_is_the_mean_of_each_segment(spark):
+    rows = [(1, "A", 1, 2, 3.0, None), (2, "A", 3, 4, 5.0, 8.0), (3, "B", 9, 9, 9.0, 9.0)]
+    df = spark.createDataFrame(rows, "customer_id int, segment string, recency_days int, frequency bigint, total_spend double, cltv double")
+    assert sorted(map(tuple, segments.segment_profile(df).collect())) == [("A", 2, 2.0, 3.0, 4.0, 8.0), ("B", 1, 9.0, 9.0, 9.0, 9.0)]
