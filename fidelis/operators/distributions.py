@@ -164,3 +164,22 @@ def profile_columns(
 
 def history_profile(history: DataFrame) -> DataFrame:
     return profile_columns(history, ["amount", "gap_days"], ["ticket_date"], ["next_month"])
+
+
+def gap_summary(history: DataFrame, mean_gaps: DataFrame) -> DataFrame:
+    """Statistics of the gaps between purchases and of customers' mean gaps, one row each.
+
+    Whiskers and outliers are those of the gaps' box plot. Without values all but the counts is null.
+    """
+    rows = []
+    for measure, values, column in (("gap_days", history, "gap_days"), ("mean_gap", mean_gaps, "mean_gap")):
+        value = F.col(column).cast("double")
+        counts = values.agg(F.count(value).alias("n"), F.count_if(value.isNull()).alias("nulls"), F.min(value).alias("min"), F.avg(value).alias("mean"), F.max(value).alias("max"))
+        plot = ["lower_whisker", "upper_whisker", "outliers"]
+        if measure == "gap_days":
+            box = gap_boxplot(history).select("q1", "median", "q3", *plot)
+        else:
+            box = exact_quantiles(values, column, QUARTILES).select("*", *(F.lit(None).cast(kind).alias(c) for c, kind in zip(plot, ("int", "int", "bigint"), strict=True)))
+        joined = counts.crossJoin(box).withColumn("outliers", F.when(F.col("n") > 0, F.col("outliers")))
+        rows.append(joined.select(F.lit(measure).alias("measure"), "n", "nulls", "min", "q1", "median", "mean", "q3", "max", *plot))
+    return rows[0].unionByName(rows[1])

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Starts are compared once no centre of theirs moves by more than this; only the best is then followed to the end.
-ROUGH_SHIFT = 1e-3
+ROUGH_SHIFT = 1e-2
 
 Centres = list[list[float]]
 
@@ -29,8 +29,9 @@ class Fit:
     cost: float
 
 
-def _squared(columns: list[str], centre: list[float]) -> Column:
-    return sum((F.pow(F.col(c) - F.lit(x), 2) for c, x in zip(columns[1:], centre[1:], strict=True)), F.pow(F.col(columns[0]) - F.lit(centre[0]), 2))
+def _squared(columns: list[str], centre: list[Column]) -> Column:
+    gaps = [F.col(c) - x for c, x in zip(columns, centre, strict=True)]
+    return sum((g * g for g in gaps[1:]), gaps[0] * gaps[0])
 
 
 def _first_centres(points: DataFrame, columns: list[str], k: int, seeds: tuple[int, ...]) -> dict[int, Centres]:
@@ -39,7 +40,7 @@ def _first_centres(points: DataFrame, columns: list[str], k: int, seeds: tuple[i
         taken = []
         for seed, centres in starts.items():
             chance = (F.shiftrightunsigned(F.xxhash64(*points.columns, F.lit(seed), F.lit(len(centres))), 11) + 0.5) / F.lit(2.0**53)
-            far = [_squared(columns, c) for c in centres]
+            far = [_squared(columns, [*map(F.lit, c)]) for c in centres]
             rate = F.lit(1.0) if not far else far[0] if len(far) == 1 else F.least(*far)
             arrival = F.when(rate > 0, -F.log(chance) / rate)  # points that are centres never arrive
             taken.append(F.min_by(F.array(*columns), arrival).alias(f"s{seed}"))
@@ -51,13 +52,21 @@ def _first_centres(points: DataFrame, columns: list[str], k: int, seeds: tuple[i
 
 def _round(points: DataFrame, columns: list[str], starts: dict[int, Centres]) -> tuple[dict[int, Centres], dict[int, float], dict[int, float]]:
     """Every start's moved centres, its cost before the move, and the furthest any of its centres moved."""
-    nearest = []
-    for seed, centres in starts.items():
-        far = [F.struct(_squared(columns, c).alias("d"), F.lit(i).alias("i")) for i, c in enumerate(centres)]
-        nearest.append(F.struct(F.lit(seed).alias("seed"), (F.least(*far) if len(far) > 1 else far[0]).alias("at")))
-    sums = points.select(*columns, F.explode(F.array(*nearest)).alias("n")).groupBy("n.seed", F.col("n.at.i").alias("i")).agg(
-        F.sum("n.at.d"), F.count(F.lit(1)), *(F.sum(c) for c in columns)
-    )
+    k = max(map(len, starts.values()))
+    names = [[f"_c{i}_{j}" for j in range(len(columns))] for i in range(k)]
+    # The centres come as a table, so that the compiled plan of one round serves all others.
+    missing = [None] * len(columns)
+    rows = [(seed, *(x for i in range(k) for x in (centres[i] if i < len(centres) else missing))) for seed, centres in starts.items()]
+    values = ", ".join("(" + ", ".join("double(null)" if v is None else f"{v!r}D" if isinstance(v, float) else str(v) for v in row) + ")" for row in rows)
+    table = points.sparkSession.sql(f"SELECT * FROM VALUES {values} AS starts(_seed, {', '.join(n for own in names for n in own)})")
+    far = [_squared(columns, [*map(F.col, own)]) for own in names]
+    least = F.least(*far) if k > 1 else far[0]
+    nearest = F.lit(k - 1)
+    for i in reversed(range(k - 1)):
+        nearest = F.when(F.col(f"_d{i}") == F.col("_least"), i).otherwise(nearest)
+    joined = points.select(*columns).crossJoin(F.broadcast(table))  # a row per start
+    measured = joined.select("_seed", *columns, least.alias("_least"), *(d.alias(f"_d{i}") for i, d in enumerate(far)))
+    sums = measured.groupBy("_seed", nearest.alias("_i")).agg(F.sum("_least"), F.count(F.lit(1)), *(F.sum(c) for c in columns))
     moved = {seed: [list(c) for c in centres] for seed, centres in starts.items()}
     cost, shift = dict.fromkeys(starts, 0.0), dict.fromkeys(starts, 0.0)
     for seed, i, total, n, *values in sums.collect():

@@ -340,3 +340,31 @@ def stack_years(sales: DataFrame, first_year: int = 2021, last_year: int = 2023)
 
     rows = date_range(sales, "ticket_date", f"{first_year:04d}-01-01", f"{last_year + 1:04d}-01-01")
     return rows.select("customer_id", "ticket_id", "ticket_date", "amount", F.year("ticket_date").alias("year"))
+
+
+def channel_switchers(sales: DataFrame, periods: DataFrame) -> DataFrame:
+    """Customers who bought in the store and in the web shop in a period, with their tickets and average in each."""
+    rows = tag_periods(sales.select("customer_id", "ticket_date", "channel", "amount"), periods, "ticket_date").where("amount is not null")
+    totals = []
+    for name, channel in CHANNEL_SCOPES.items():
+        own = F.when(F.col("channel") == channel, F.col("amount"))
+        totals += [F.count(own).alias(f"{name}_tickets"), (F.sum(own).cast("double") / F.nullif(F.count(own), F.lit(0))).alias(f"{name}_average")]
+    found = rows.groupBy("period", "customer_id").agg(*totals).where("store_tickets > 0 and online_tickets > 0")
+    return found.select("period", "customer_id", "store_tickets", "online_tickets", "store_average", "online_average")
+
+
+def double_count_impact(sales: DataFrame, single: DataFrame, periods: DataFrame) -> DataFrame:
+    """Tickets, revenue and average ticket per period as the KPIs count them, and with every ticket counted once.
+
+    ``sales`` repeats re-sent tickets, copied rows and the tickets of repeated member records; ``single`` has
+    each ticket's current version once.
+    """
+    result = _periods_only(periods)
+    for rows, prefix in ((sales, ""), (single, "single_")):
+        tagged = tag_periods(rows.select("ticket_date", "amount"), periods, "ticket_date")
+        average = (div_round_half_even(F.sum(_cents()), F.count("amount")) / 100).cast("double")
+        totals = tagged.groupBy("period").agg(
+            F.count(F.lit(1)).alias(f"{prefix}tickets"), F.sum("amount").cast("decimal(18,2)").alias(f"{prefix}revenue"), average.alias(f"{prefix}average_ticket")
+        )
+        result = result.join(totals, "period", "left").fillna(0, [f"{prefix}tickets", f"{prefix}revenue"])
+    return result
