@@ -541,3 +541,65 @@ UNION ALL SELECT 'receipts', 'date_unparsed', count(*) FILTER (WHERE NOT idn AND
 UNION ALL SELECT 'receipts', 'amount_unparsed', count(*) FILTER (WHERE NOT idn AND NOT ib AND """ + _parse_amount("amount") + """ IS NULL) FROM rc
 UNION ALL SELECT 'receipts', 'rows_kept', count(*) FILTER (WHERE NOT idn AND NOT ib) FROM rc
 """
+
+SALES_MONTH_REFRESH_SQL = "WITH " + CLEAN_CTES + """
+SELECT date_trunc('month', r.ticket_date)::DATE AS month, count(*) AS sales_rows,
+       count(*) FILTER (r.exported_at >= TIMESTAMP '2023-05-01') AS new_rows, coalesce(sum(r.amount), 0)::DECIMAL(18,2) AS revenue
+FROM clean_members m JOIN clean_receipts r ON m.customer_id = r.customer_id GROUP BY 1
+"""
+
+FIRST_SIGNUP_CTES = """,
+firsts AS (SELECT customer_id, min(signup_date) AS signed FROM clean_members GROUP BY customer_id HAVING min(signup_date) IS NOT NULL)
+"""
+
+COHORT_RETENTION_SQL = "WITH " + CLEAN_CTES + FIRST_SIGNUP_CTES + """,
+sizes AS (SELECT date_trunc('month', signed)::DATE AS cohort, count(*) AS members FROM firsts GROUP BY 1),
+bought AS (
+  SELECT date_trunc('month', f.signed)::DATE AS cohort, datediff('month', f.signed, s.ticket_date)::INT AS months_since, count(DISTINCT s.customer_id) AS buyers
+  FROM sales s JOIN firsts f ON s.customer_id = f.customer_id WHERE datediff('month', f.signed, s.ticket_date) >= 0 GROUP BY 1, 2)
+SELECT b.cohort, months_since, members, buyers, buyers / members AS retention FROM bought b JOIN sizes z ON b.cohort = z.cohort
+"""
+
+REPURCHASE_RATE_BY_COHORT_SQL = "WITH " + HISTORY_CTES + FIRST_SIGNUP_CTES + """,
+named AS (SELECT customer_id, CASE WHEN year(signed) < 2021 THEN 'old' ELSE year(signed)::VARCHAR END AS cohort FROM firsts WHERE year(signed) <= 2023)
+SELECT month, cohort, count(next_month) AS flags, avg(next_month::INT) AS rate
+FROM history h JOIN named n ON h.customer_id = n.customer_id GROUP BY month, cohort
+"""
+
+CHANNEL_SWITCHERS_SQL = "WITH " + CLEAN_CTES + """
+SELECT period, customer_id, count(*) FILTER (channel = 'Tienda física') AS store_tickets, count(*) FILTER (channel = 'Tienda online') AS online_tickets,
+       avg(amount::DOUBLE) FILTER (channel = 'Tienda física') AS store_average, avg(amount::DOUBLE) FILTER (channel = 'Tienda online') AS online_average
+FROM tagged WHERE amount IS NOT NULL GROUP BY period, customer_id HAVING store_tickets > 0 AND online_tickets > 0
+"""
+
+
+def _counted_once(source: str, prefix: str) -> str:
+    rounded = _div_round_half_even("sum((amount * 100)::BIGINT)", "count(amount)")
+    return (
+        f"SELECT p.period, count(s.customer_id) AS {prefix}tickets, coalesce(sum(amount), 0)::DECIMAL(18,2) AS {prefix}revenue, ({rounded}) / 100 AS {prefix}average_ticket "
+        f"FROM report_periods p LEFT JOIN {source} s ON s.ticket_date >= p.start_date AND s.ticket_date < p.end_date GROUP BY p.period"
+    )
+
+
+DOUBLE_COUNT_IMPACT_SQL = "WITH " + CLEAN_CTES + f""",
+latest AS ({RECEIPT_CURRENT_STATE_SQL}),
+single AS (
+  SELECT customer_id, {_parse_date('ticket_date')} AS ticket_date, {_parse_amount('amount')} AS amount FROM latest
+  WHERE items IS NOT NULL AND items NOT IN (14942330, -14942330) AND customer_id IN (SELECT customer_id FROM clean_members))
+SELECT * FROM ({_counted_once('sales', '')}) JOIN ({_counted_once('single', 'single_')}) USING (period)
+"""
+
+GAP_SUMMARY_YEAR_SQL = "WITH " + CLEAN_CTES + """,
+h AS (
+  SELECT customer_id, datediff('day', lag(ticket_date) OVER (PARTITION BY customer_id ORDER BY ticket_date, ticket_id), ticket_date) AS g
+  FROM sales WHERE ticket_date >= DATE '2022-01-01' AND ticket_date < DATE '2023-01-01'),
+vals AS (SELECT 'gap_days' AS measure, g::DOUBLE AS v FROM h UNION ALL SELECT 'mean_gap', avg(g) FROM h GROUP BY customer_id),
+q AS (
+  SELECT measure, count(v) AS n, count(*) - count(v) AS nulls, min(v) AS min, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+         avg(v) AS mean, quantile_cont(v, 0.75) AS q3, max(v) AS max
+  FROM vals GROUP BY measure),
+w AS (SELECT min(g) FILTER (g >= q1 - 1.5 * (q3 - q1)) AS lw, max(g) FILTER (g <= q3 + 1.5 * (q3 - q1)) AS uw FROM h, q WHERE measure = 'gap_days')
+SELECT q.*, CASE WHEN measure = 'gap_days' THEN lw END::INT AS lower_whisker, CASE WHEN measure = 'gap_days' THEN uw END::INT AS upper_whisker,
+       CASE WHEN measure = 'gap_days' THEN (SELECT count(*) FROM h, w WHERE g < lw OR g > uw) END AS outliers
+FROM q, w
+"""

@@ -8,15 +8,18 @@ date window opens only the folders of its months.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fidelis.sources.tables import latest_version, new_version, read_committed, write_committed
 
-MONTH = F.trunc("ticket_date", "month")
 MONTHS_SCHEMA = "month date, folder string, loads map<string,bigint>"
 
 
+def _month() -> Column:
+    return F.trunc("ticket_date", "month")
+
+
 class MonthlySales:
     """Sales rows under ``root`` by the month of ``ticket_date``; rows without a date are a month of their own."""
 
@@ -56,7 +59,7 @@ class MonthlySales:
         """
         stored = self.months()
         known = stored.select(F.col("month").alias("_month")).where(F.map_contains_key("loads", F.lit(load)))
-        fresh = sales.join(F.broadcast(known), MONTH.eqNullSafe(F.col("_month")), "left_anti")
+        fresh = sales.join(F.broadcast(known), _month().eqNullSafe(F.col("_month")), "left_anti")
         new = self._written(fresh, load)
         if new.isEmpty():
             return
@@ -78,7 +81,7 @@ class MonthlySales:
         Rows of a month come together first, so that it gets few files; large months are split.
         """
         folder = f"{self.root}/data/{new_version()}"
-        sales.withColumn("month", MONTH).hint("rebalance", "month").write.partitionBy("month").parquet(folder)
+        sales.withColumn("month", _month()).hint("rebalance", "month").write.partitionBy("month").parquet(folder)
         written = self.spark.read.schema(f"{_ddl(sales)}, month date").parquet(folder)
         name = F.coalesce(F.col("month").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
         counts = written.groupBy("month").agg(F.count(F.lit(1)).alias("n"))

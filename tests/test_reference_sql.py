@@ -72,6 +72,13 @@ JOB_NAMES = [
     "segment_median_cltv",
     "segment_sizes",
     "segment_points",
+    "customer_360",
+    "sales_month_refresh",
+    "cohort_retention",
+    "repurchase_rate_by_cohort",
+    "channel_switchers",
+    "double_count_impact",
+    "gap_summary_year",
 ]
 
 TABLE_SETS = ["sf0.001", "odd"]
