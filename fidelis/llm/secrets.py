@@ -23,7 +23,8 @@ HEX = r"[0-9a-f]{24,}"
 #: Parts of a credential that say little alone.
 VALUE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[A-Z0-9+/_=-]*[a-z])(?=[a-z0-9+/_=-]*[A-Z])[A-Za-z0-9+/_=-]{20,}"
 IDENTIFIER = r"""AKIA[A-Z0-9]{16,}|((?i)user(name|_id)?|login|account|client_?id|access_?key(_?id)?)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.@=-]+"""
-ENDPOINT = r"""(?i)[a-z][a-z0-9+.-]*://[a-z0-9.-]+|(host|server|endpoint|url)["']?\x20*[:=]\x20*["']?[a-z0-9.-]+"""
+#: A scheme is short, so long runs of letters aren't read again from each of them.
+ENDPOINT = r"""(?i)[a-z][a-z0-9+.-]{0,30}+://[a-z0-9.-]+|(host|server|endpoint|url)["']?\x20*[:=]\x20*["']?[a-z0-9.-]+"""
 SCOPE = 300
 KINDS = ("assign", "access", "hex", "value")
 
