@@ -48,7 +48,8 @@ NEARLY_ALL = 0.8
 #: Tags nested deeper, which browsers don't follow either, don't open a part of their own.
 DEEPEST = 512
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: Outside quotes a tag ends before the next one starts, so a page full of plain < signs is read once only.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']++|\"[^\"]*\"|'[^']*')*+)>|<[!?][^<>]*+>", re.S)
 _ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?(?=[\s/]|$)", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -138,7 +139,7 @@ def blocks(page: str) -> tuple[_Element, list[tuple[_Element, str]]]:
         if tag not in INLINE:
             at.children.append(element)
         if tag in RAW:  # nothing in it is a tag but its end
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, position)
+            end = re.compile(rf"</{re.escape(tag)}\b[^<>]*+>", re.I).search(page, position)
             start = position = end.end() if end else len(page)
             continue
         at = element

@@ -5,7 +5,9 @@ from __future__ import annotations
 import collections
 import math
 import re
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from fidelis.llm import html_text, mixing, pseudonyms, quality, secrets, toxicity, url_filter
@@ -129,3 +131,21 @@ def test_toxicity_separates_held_out_rows(spark):
     rows = toxicity.score_documents(docs.where("doc_id >= 400"), index).collect()
     assert all((r.toxicity.score >= 0.5) == (r.doc_id % 5 == 0) for r in rows)
     assert toxicity.fit(labels.limit(0), docs).score([])[0] == 0.5
+
+
+@pytest.mark.parametrize("text", ["x@" + "a." * 50_000 + "com", "x" * 300_000, "aB3" * 100_000, "word " * 60_000], ids=["domain", "letters", "mixed", "words"])
+def test_very_long_texts_take_seconds(spark, text):
+    """Made-up texts on which a search from every character, or one that recurses, would stall or fail."""
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    start = time.monotonic()
+    assert secrets.find_secrets(docs).count() == 1 and len(secrets.find_secrets(docs).first().base_spans) == 0
+    found = pseudonyms.pseudonymise(docs, "made-up key").first()
+    assert found.n_found == text.startswith("x@") and (found.text == text) == (found.n_found == 0)
+    assert time.monotonic() - start < 40
+
+
+@pytest.mark.parametrize("page", ["<x" * 200_000, "<!" * 200_000, "<script></script " * 20_000, '<a "' * 100_001], ids=["tags", "marks", "scripts", "quotes"])
+def test_pages_of_open_tags_take_seconds(page):
+    start = time.monotonic()
+    html_text.blocks(f"<p>first</p>{page}")
+    assert time.monotonic() - start < 10
