@@ -21,8 +21,6 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 TOXIC_FROM = 0.5
-#: Key of the pseudonyms where the setting fidelis.pseudonym.key has none; set it for data that leaves the team.
-DEFAULT_PSEUDONYM_KEY = "fidelis"
 
 
 def tokenizer(spark: SparkSession, folder: str | None = None) -> bpe.Tokenizer:
@@ -88,9 +86,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
-def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its personal data replaced by pseudonyms of the same format."""
-    key = spark.conf.get("fidelis.pseudonym.key", DEFAULT_PSEUDONYM_KEY)
+def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms of the same format.
+
+    Whoever knows the key can undo them, so there is none by default: give one here or in the setting
+    fidelis.pseudonym.key.
+    """
+    key = key or spark.conf.get("fidelis.pseudonym.key", None)
+    if not key:
+        raise ValueError("pseudonyms need a secret key: set fidelis.pseudonym.key")
     return pseudonyms.pseudonymise(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
 
 
