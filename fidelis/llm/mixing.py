@@ -58,7 +58,7 @@ class FairMix:
 
     ``docs`` needs an id, a text and a source column; a null text has no words. The random order
     depends on the ids and ``seed`` alone, so reruns agree. Rows with the same id and source are
-    served alike. An empty table gives an empty mix.
+    served alike. An empty table gives an empty mix; the documents of a source without words take none.
     """
 
     def __init__(
@@ -140,7 +140,7 @@ class FairMix:
 
     def shares(self) -> DataFrame:
         """For each document: id, size, source_size, target, times served, and taken, the words it gives."""
-        finished = F.floor((F.lit(self.end) * F.col("weight") - self._middle()) / F.col("source_size")) + 1
+        finished = F.floor(F.try_divide(F.lit(self.end) * F.col("weight") - self._middle(), F.col("source_size"))) + 1
         times = F.lit(self.rounds) if math.isinf(self.end) else F.greatest(F.lit(0), F.least(F.lit(self.rounds), F.coalesce(finished, F.lit(0))))
         return self.queue.withColumn("times", times.cast("long")).select(
             F.col("id").alias(self.id_column), "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken"), "times"
@@ -154,7 +154,7 @@ class FairMix:
         the texts are matched with one row a source and move once, to their place in the mix.
         """
         words = F.lit(self.end if math.isfinite(self.end) else 0.0) * F.col("weight")
-        full = F.lit(self.rounds) if math.isinf(self.end) else F.least(F.lit(self.rounds), F.floor(words / F.col("source_size")))
+        full = F.lit(self.rounds) if math.isinf(self.end) else F.least(F.lit(self.rounds), F.coalesce(F.floor(F.try_divide(words, F.col("source_size"))), F.lit(0)))
         rest = words - F.col("full") * F.col("source_size")
         last = F.max(F.when(self._middle() <= rest, F.struct("order", "id")))
         ends = self.queue.withColumn("full", full).groupBy(F.col("source").alias("of_source"), "weight", "source_size", "full").agg(last.alias("last"))
