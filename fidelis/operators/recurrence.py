@@ -174,3 +174,23 @@ def recurrence_report_year(sales: DataFrame, year: int = 2022) -> DataFrame:
 def sorted_history_head(history: DataFrame, n: int = 6) -> DataFrame:
     """The first ``n`` history rows by customer, date and ticket id, for inspection."""
     return history.orderBy("customer_id", F.asc_nulls_last("ticket_date"), "ticket_id").limit(n)
+
+
+def repurchase_curve(sales: DataFrame, start: str = "2021-01-01", until: str = "2023-05-31") -> DataFrame:
+    """The share of purchase days whose buyer isn't back after each number of days (Kaplan-Meier estimate).
+
+    Every distinct (customer, day) between the two dates, both included, starts a wait until the customer's
+    next purchase day. The last wait of a customer is still open at ``until`` and counts as long as it has
+    lasted. Returns (days, waiting, returned, away) for each number of days after which someone came back.
+    """
+    day = F.col("ticket_date")
+    days = sales.where(day.between(F.lit(start).cast("date"), F.lit(until).cast("date"))).select("customer_id", "ticket_date").distinct()
+    following = F.lead("ticket_date").over(Window.partitionBy("customer_id").orderBy("ticket_date"))
+    waits = days.select(F.datediff(F.coalesce(following, F.lit(until).cast("date")), day).alias("days"), following.isNotNull().alias("ended"))
+    by_length = waits.groupBy("days").agg(F.count(F.lit(1)).alias("waits"), F.count_if("ended").alias("returned"))
+    # One row per length from here on: no more rows than the span has days.
+    longer = Window.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shorter = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = by_length.withColumn("waiting", F.sum("waits").over(longer)).where("returned > 0")
+    away = F.product(1 - F.col("returned") / F.col("waiting")).over(shorter)
+    return at_risk.select("days", "waiting", "returned", away.alias("away"))

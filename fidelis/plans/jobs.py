@@ -19,8 +19,10 @@ from fidelis.operators import (
     kpis,
     propensity,
     recurrence,
+    restatement,
     retention,
     sales,
+    sales_cube as cube,
     segments,
     value,
 )
@@ -253,6 +255,15 @@ def double_count_impact(spark: SparkSession, data_dir: str, sales_dir: str | Non
     return kpis.double_count_impact(a.sales, single, a.tables.periods)
 
 
+def sales_cube(spark: SparkSession, data_dir: str, sales_dir: str | None = None) -> DataFrame:
+    return cube.sales_cube(Analysis(spark, data_dir, sales_dir).sales)
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = Analysis(spark, data_dir)
+    return restatement.revenue_restatement(a.tables.receipts, a.members)
+
+
 # Recurrence -------------------------------------------------------------------
 
 
@@ -322,6 +333,12 @@ def repurchase_rate_by_cohort(spark: SparkSession, data_dir: str, sales_dir: str
     return retention.repurchase_rate_by_cohort(a.history, a.members)
 
 
+def repurchase_curve(
+    spark: SparkSession, data_dir: str, start: str = "2021-01-01", until: str = "2023-05-31", sales_dir: str | None = None
+) -> DataFrame:
+    return recurrence.repurchase_curve(Analysis(spark, data_dir, sales_dir).sales, start, until)
+
+
 def next_month_propensity(spark: SparkSession, data_dir: str, cutoff: str = "2023-04-30", sales_dir: str | None = None) -> DataFrame:
     return propensity.next_month_propensity(Analysis(spark, data_dir, sales_dir).sales, cutoff)
 

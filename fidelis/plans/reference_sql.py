@@ -603,3 +603,40 @@ SELECT q.*, CASE WHEN measure = 'gap_days' THEN lw END::INT AS lower_whisker, CA
        CASE WHEN measure = 'gap_days' THEN (SELECT count(*) FROM h, w WHERE g < lw OR g > uw) END AS outliers
 FROM q, w
 """
+
+SALES_CUBE_SQL = "WITH " + CLEAN_CTES + """,
+s AS (SELECT date_trunc('month', ticket_date)::DATE AS month, country, signup_channel, channel, amount, customer_id FROM sales)
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(country) = 0 THEN 'country' END,
+                 CASE WHEN grouping(signup_channel) = 0 THEN 'signup_channel' END, CASE WHEN grouping(channel) = 0 THEN 'channel' END) AS level,
+       month, country, signup_channel, channel, count(*) AS tickets, coalesce(sum(amount), 0)::DECIMAL(18,2) AS revenue,
+       count(DISTINCT customer_id) AS customers
+FROM s GROUP BY CUBE (month, country, signup_channel, channel) HAVING count(*) > 0
+"""
+
+REVENUE_RESTATEMENT_SQL = "WITH " + CLEAN_CTES + """,
+ends AS (SELECT DISTINCT last_day(exported_at::DATE) AS reported_at FROM receipts WHERE exported_at IS NOT NULL),
+known AS (
+  SELECT e.reported_at, r.* FROM ends e JOIN receipts r ON r.exported_at::DATE <= e.reported_at
+  QUALIFY row_number() OVER (PARTITION BY e.reported_at, r.ticket_id ORDER BY r.exported_at DESC) = 1),
+valid AS (
+  SELECT reported_at, date_trunc('month', """ + _parse_date("ticket_date") + """)::DATE AS purchase_month, """ + _parse_amount("amount") + """ AS amount
+  FROM known WHERE items IS NOT NULL AND items NOT IN (14942330, -14942330) AND customer_id IN (SELECT customer_id FROM clean_members)),
+months AS (SELECT DISTINCT purchase_month FROM valid WHERE purchase_month IS NOT NULL),
+figures AS (
+  SELECT m.purchase_month, e.reported_at, count(v.reported_at) AS tickets, coalesce(sum(v.amount), 0)::DECIMAL(18,2) AS revenue
+  FROM months m CROSS JOIN ends e LEFT JOIN valid v ON v.purchase_month = m.purchase_month AND v.reported_at = e.reported_at GROUP BY 1, 2),
+steps AS (
+  SELECT *, tickets - lag(tickets, 1, 0) OVER w AS more, (revenue - lag(revenue, 1, 0) OVER w)::DECIMAL(18,2) AS revenue_change
+  FROM figures WINDOW w AS (PARTITION BY purchase_month ORDER BY reported_at))
+SELECT purchase_month, reported_at, tickets, revenue, revenue_change FROM steps WHERE more <> 0 OR revenue_change <> 0
+"""
+
+REPURCHASE_CURVE_SQL = "WITH " + CLEAN_CTES + """,
+bought AS (SELECT DISTINCT customer_id, ticket_date FROM sales WHERE ticket_date BETWEEN DATE '2021-01-01' AND DATE '2023-05-31'),
+waits AS (
+  SELECT lead(ticket_date) OVER w IS NOT NULL AS ended, datediff('day', ticket_date, coalesce(lead(ticket_date) OVER w, DATE '2023-05-31')) AS days
+  FROM bought WINDOW w AS (PARTITION BY customer_id ORDER BY ticket_date)),
+lengths AS (SELECT days, count(*) AS returned FROM waits WHERE ended GROUP BY days),
+risk AS (SELECT l.days, count(*) AS waiting, any_value(l.returned) AS returned FROM lengths l JOIN waits w ON w.days >= l.days GROUP BY l.days)
+SELECT days::INT AS days, waiting, returned, product(1 - returned / waiting) OVER (ORDER BY days) AS away FROM risk
+"""

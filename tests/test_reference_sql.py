@@ -79,6 +79,9 @@ JOB_NAMES = [
     "channel_switchers",
     "double_count_impact",
     "gap_summary_year",
+    "sales_cube",
+    "revenue_restatement",
+    "repurchase_curve",
 ]
 
 TABLE_SETS = ["sf0.001", "odd"]
