@@ -29,7 +29,8 @@ from fidelis.operators import (
 from fidelis.operators.materialize import materialize
 from fidelis.plans.context import Analysis, default_output_dir
 from fidelis.sources.monthly_sales import MonthlySales
-from fidelis.sources.tables import latest_version, new_version, read_committed, write_committed
+from fidelis.sources.tables import new_version, write_committed
+from fidelis.sources.ticket_state import TicketState
 
 
 def _write(df: DataFrame, output_dir: str | None, name: str) -> DataFrame:
@@ -101,13 +102,12 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def receipt_current_state(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge the exports in ``data_dir`` into the table of each ticket's latest export under ``state_dir``.
 
-    Exports may arrive in any order and more than once. Without ``state_dir`` a new table is started.
+    Exports may arrive in any order and more than once; only the buckets that hold their tickets are written
+    again. Without ``state_dir`` a new table is started.
     """
-    root = state_dir or f"{default_output_dir(spark)}/receipt-state-{new_version()}"
-    exports = Analysis(spark, data_dir).tables.receipts.select(*current_state.RAW_RECEIPT_COLUMNS)
-    if latest_version(spark, root, "receipt_state"):
-        exports = exports.unionByName(read_committed(spark, root, "receipt_state"))
-    return _write(current_state.receipt_current_state(exports), root, "receipt_state")
+    state = TicketState(spark, state_dir or f"{default_output_dir(spark)}/receipt-state-{new_version()}")
+    state.merge(Analysis(spark, data_dir).tables.receipts)
+    return state.read()
 
 
 def build_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

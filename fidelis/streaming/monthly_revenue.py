@@ -3,8 +3,8 @@
 Each micro-batch of raw receipts is cleaned, joined to the static clean
 member table (salted, as in the batch jobs) and summed per purchase month;
 the per-batch sums are committed as deltas (see :mod:`fidelis.streaming.batches`).
-The monthly table is the sum of all committed deltas, so rows exported late
-still count in their purchase month, and no watermark ever drops them.
+Deltas are regularly added up into a base table. The monthly table is the sum
+of that and the later deltas, so rows exported late still count in their purchase month, and no watermark ever drops them.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from fidelis.operators.cleaning import clean_receipts
 from fidelis.operators.joins import DEFAULT_HOT_KEY_ROWS
 from fidelis.operators.sales import build_sales
-from fidelis.streaming.batches import commit_batch, read_committed_batches, receipt_stream
+from fidelis.sources.tables import latest_version, read_committed, write_committed
+from fidelis.streaming.batches import COMPACT_EVERY, commit_batch, last_batch, read_committed_batches, receipt_stream
 
 DELTA_SCHEMA = "month date, tickets bigint, revenue decimal(28,2)"
 
@@ -40,18 +41,22 @@ def run_monthly_revenue_stream(
     max_files_per_trigger: int | None = None,
     hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the stream over ``source_dir``; progress is recorded in ``checkpoint_dir``.
 
     ``members`` is the clean member table; it is checkpointed once so that
     micro-batches do not recompute it. With ``available_now`` the query
     processes what has arrived and stops; rerunning it resumes from the
-    recorded progress.
+    recorded progress. Every ``compact_every`` micro-batches, the deltas are
+    added up into the base table.
     """
     static_members = members.checkpoint()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         commit_batch(monthly_deltas(batch, static_members, hot_key_rows), output_dir, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact_monthly_revenue(spark, output_dir)
 
     writer = (
         receipt_stream(spark, source_dir, max_files_per_trigger)
@@ -62,9 +67,29 @@ def run_monthly_revenue_stream(
     return writer.start()
 
 
+def _base_and_newer(spark: SparkSession, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The base table, whose ``_batch_id`` is the last batch it includes, and the deltas since."""
+    if latest_version(spark, output_dir, "base") is None:
+        base = spark.createDataFrame([], f"{DELTA_SCHEMA}, _batch_id long")
+    else:
+        base = read_committed(spark, output_dir, "base")
+    through = last_batch(base)
+    return base, read_committed_batches(spark, output_dir, DELTA_SCHEMA, -1 if through is None else through)
+
+
+def _by_month(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("month").agg(F.sum("tickets").alias("tickets"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"))
+
+
+def compact_monthly_revenue(spark: SparkSession, output_dir: str) -> None:
+    """Add the deltas committed so far to the base table."""
+    base, newer = _base_and_newer(spark, output_dir)
+    last = last_batch(newer)
+    if last is not None:
+        write_committed(_by_month(base.unionByName(newer)).withColumn("_batch_id", F.lit(last).cast("long")), output_dir, "base")
+
+
 def monthly_revenue_table(spark: SparkSession, output_dir: str) -> DataFrame:
     """The monthly table as of the last committed micro-batch: (month, tickets, revenue)."""
-    deltas = read_committed_batches(spark, output_dir, DELTA_SCHEMA)
-    return deltas.groupBy("month").agg(
-        F.sum("tickets").cast("long").alias("tickets"), F.sum("revenue").cast("decimal(18,2)").alias("revenue")
-    )
+    base, newer = _base_and_newer(spark, output_dir)
+    return _by_month(base.unionByName(newer)).select("month", "tickets", F.col("revenue").cast("decimal(18,2)").alias("revenue"))
