@@ -83,22 +83,37 @@ def fit(points: DataFrame, columns: list[str], k: int, seeds: tuple[int, ...], m
     ``k`` distinct points there are as many centres as points. No points, or a best fit that still moves
     after ``max_rounds``, are an error.
     """
-    starts = _first_centres(points, columns, k, seeds)
-    if not any(starts.values()):
+    return fit_each(points, columns, (k,), seeds, max_rounds, tolerance)[k]
+
+
+def fit_each(
+    points: DataFrame, columns: list[str], ks: tuple[int, ...], seeds: tuple[int, ...], max_rounds: int = 500, tolerance: float = 1e-9
+) -> dict[int, Fit]:
+    """:func:`fit` for several numbers of centres, whose starts all share one aggregation a round.
+
+    A seed draws its centres once: its start with ``k`` centres is the first ``k`` of them.
+    """
+    drawn = _first_centres(points, columns, max(ks), seeds)
+    if not any(drawn.values()):
         raise ValueError("k-means needs at least one point")
+    names = dict(enumerate((k, seed) for k in ks for seed in seeds))
+    starts = {n: drawn[seed][:k] for n, (k, seed) in names.items()}
     done: dict[int, tuple[float, Centres]] = {}
     rounds = 0
     while starts and rounds < max_rounds:
         starts, cost, shift = _round(points, columns, starts)
-        done |= {seed: (cost[seed], starts[seed]) for seed in starts if shift[seed] <= ROUGH_SHIFT}
-        starts = {seed: centres for seed, centres in starts.items() if seed not in done}
+        done |= {n: (cost[n], starts[n]) for n in starts if shift[n] <= ROUGH_SHIFT}
+        starts = {n: centres for n, centres in starts.items() if n not in done}
         rounds += 1
-    if not done:
+    best = {k: min((n for n in done if names[n][0] == k), key=lambda n: (done[n][0], names[n][1]), default=None) for k in ks}
+    if None in best.values():
         raise RuntimeError(f"no k-means fit settled within {max_rounds} rounds")
-    best = min(done, key=lambda seed: (done[seed][0], seed))
-    start = {best: done[best][1]}
+    starts = {n: done[n][1] for n in best.values()}
+    found: dict[int, Fit] = {}
     for _ in range(max_rounds):
-        start, cost, shift = _round(points, columns, start)
-        if shift[best] <= tolerance:
-            return Fit(start[best], cost[best])
+        starts, cost, shift = _round(points, columns, starts)
+        found |= {names[n][0]: Fit(starts[n], cost[n]) for n in starts if shift[n] <= tolerance}
+        starts = {n: centres for n, centres in starts.items() if names[n][0] not in found}
+        if not starts:
+            return found
     raise RuntimeError(f"the best k-means fit still moves after {max_rounds} rounds")

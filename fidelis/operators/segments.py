@@ -226,6 +226,32 @@ def segment_profile(segmented: DataFrame) -> DataFrame:
     return segmented.groupBy("segment").agg(F.count(F.lit(1)).alias("customers"), *(F.avg(c).alias(name) for name, c in means.items()))
 
 
+def segment_count_scan(features: DataFrame, ks: tuple[int, ...] = tuple(range(2, 11)), seeds: tuple[int, ...] = SEEDS) -> DataFrame:
+    """How well each number of segments fits the customers: (k, within, explained, smallest, separation).
+
+    ``within`` is the sum of squared distances to the own segment's mean and ``explained`` the share of all
+    spread that it leaves out. ``separation`` is the mean of 1 - a / b over customers, with their distances a to the
+    own and b to the nearest other mean. Numbers above that of distinct customers in z-space have no row.
+    """
+    features = materialize(features, "segment-features")
+    scaled = materialize(scale_features(features, feature_stats(features)).dropna(subset=Z_FEATURES).select(*Z_FEATURES), "segment-scaled")
+    distinct = scaled.distinct().limit(max(ks)).count()
+    ks = tuple(k for k in ks if k <= distinct)
+    spark, columns = features.sparkSession, "k int, within double, explained double, smallest bigint, separation double"
+    if not ks:
+        return spark.createDataFrame([], columns)
+    fits = kmeans.fit_each(scaled, Z_FEATURES, ks, seeds)
+    centres = F.broadcast(spark.createDataFrame([(k, fits[k].centres) for k in ks], "k int, centres array<array<double>>"))
+    squared = F.transform("centres", lambda c: sum(F.pow(F.col(z) - c[i], 2) for i, z in enumerate(Z_FEATURES)))
+    near = scaled.crossJoin(centres).select("k", squared.alias("far")).select("k", F.array_sort("far").alias("near"), F.array_position("far", F.array_min("far")).alias("own"))
+    apart = 1 - F.sqrt(F.col("near")[0] / F.col("near")[1])
+    sizes = near.groupBy("k", "own").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("near")[0]).alias("within"), F.sum(apart).alias("apart"))
+    total = scaled.agg(sum(F.var_pop(z) for z in Z_FEATURES).alias("spread"))
+    fitted = sizes.groupBy("k").agg(F.sum("within").alias("within"), F.min("n").alias("smallest"), F.sum("n").alias("n"), F.sum("apart").alias("apart"))
+    explained = 1 - F.col("within") / (F.col("spread") * F.col("n"))
+    return fitted.crossJoin(F.broadcast(total)).select("k", "within", explained.alias("explained"), "smallest", (F.col("apart") / F.col("n")).alias("separation"))
+
+
 def rescore(fit_on: DataFrame, fit_as_of: str, later: DataFrame, later_as_of: str, folder: str) -> DataFrame:
     """Segments of two sets of features by one model, which is fitted on the first and kept in ``folder``.
 

@@ -450,6 +450,10 @@ def segment_profile(spark: SparkSession, data_dir: str, sales_dir: str | None =
     return segments.segment_profile(segments.customer_segmentation(Analysis(spark, data_dir, sales_dir).features)[0])
 
 
+def segment_count_scan(spark: SparkSession, data_dir: str, sales_dir: str | None = None) -> DataFrame:
+    return segments.segment_count_scan(Analysis(spark, data_dir, sales_dir).features)
+
+
 def rescore_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None, sales_dir: str | None = None) -> DataFrame:
     """Segments at the end of 2022, and those of May 2023 by the same model, which is kept under ``output_dir``."""
     rows = Analysis(spark, data_dir, sales_dir).sales_between("2021-01-01", "2023-06-01").select("customer_id", "ticket_date", "amount")

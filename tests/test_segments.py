@@ -109,3 +109,24 @@ def test_profile_is_the_mean_of_each_segment(spark):
     rows = [(1, "A", 1, 2, 3.0, None), (2, "A", 3, 4, 5.0, 8.0), (3, "B", 9, 9, 9.0, 9.0)]
     df = spark.createDataFrame(rows, "customer_id int, segment string, recency_days int, frequency bigint, total_spend double, cltv double")
     assert sorted(map(tuple, segments.segment_profile(df).collect())) == [("A", 2, 2.0, 3.0, 4.0, 8.0), ("B", 1, 9.0, 9.0, 9.0, 9.0)]
+
+
+def test_segment_count_scan_measures_planted_groups(planted):
+    df, truth = planted
+    got = {r.k: r for r in segments.segment_count_scan(df, (2, 4, 5), (7, 11, 42)).collect()}
+    assert set(got) == {2, 4, 5} and got[2].within > got[4].within > got[5].within
+    rows = segments.scale_features(df).collect()
+    points, names = np.array([tuple(r)[1:] for r in rows], float), np.array([truth[r.customer_id] for r in rows])
+    means = {n: points[names == n].mean(axis=0) for n in GROUPS}
+    far = np.array([[np.linalg.norm(p - means[n]) for n in sorted(GROUPS, key=lambda g: g != own)] for p, own in zip(points, names)])
+    within = (far[:, 0] ** 2).sum()
+    assert got[4].smallest == 60 and got[4].within == pytest.approx(within)
+    assert got[4].explained == pytest.approx(1 - within / ((points - points.mean(axis=0)) ** 2).sum())
+    assert got[4].separation == pytest.approx((1 - far[:, 0] / far[:, 1:].min(axis=1)).mean())
+
+
+def test_segment_count_scan_of_few_customers(planted):
+    few = planted[0].where("customer_id in (1, 100, 200)")
+    got = segments.segment_count_scan(few.union(few), (2, 3, 4), (7, 11)).collect()
+    assert [(r.k, r.smallest) for r in sorted(got)] == [(2, 2), (3, 2)] and max(got).within == pytest.approx(0)
+    assert segments.segment_count_scan(few.limit(0)).count() == 0
