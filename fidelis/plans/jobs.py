@@ -24,6 +24,7 @@ from fidelis.operators import (
     sales,
     sales_cube as cube,
     segments,
+    spend_forecast,
     value,
 )
 from fidelis.operators.materialize import materialize
@@ -375,6 +376,10 @@ def cltv_per_ticket_rows(spark: SparkSession, data_dir: str, sales_dir: str | No
     return value.cltv_per_ticket_rows(a.value_rows, hot_key_rows=a.hot_key_rows)
 
 
+def next_year_spend(spark: SparkSession, data_dir: str, cutoff: str = "2022-05-31", sales_dir: str | None = None) -> DataFrame:
+    return spend_forecast.next_year_spend(Analysis(spark, data_dir, sales_dir).sales, cutoff)
+
+
 def customer_360(spark: SparkSession, data_dir: str, sales_dir: str | None = None) -> DataFrame:
     return customer360.customer_360(Analysis(spark, data_dir, sales_dir).sales)
 
