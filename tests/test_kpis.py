@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from fidelis.operators import cleaning, kpis, sales
+from fidelis.operators.sales_cube import sales_cube
 from tests.fixtures import ONLINE, STORE, comparisons, periods, sales_rows, tables
 
 
@@ -127,3 +128,20 @@ def test_cohorts(spark):
     assert got == {1: "old", 2: "2022"}
     to_date = {r["ticket_id"] for r in kpis.cohort_to_date(s, "2022-01", "2022-05").collect()}
     assert to_date == {2}
+
+
+def test_cube_counts_customers_once_without_repeating_them_for_each_subset(spark):
+    rows = [(1, "2020-01-01", 1, "2022-01-05", STORE, "1.00", 1), (1, "2020-01-01", 2, "2022-01-06", ONLINE, "2.00", 1)]
+    rows += [(1, "2020-01-01", 3, "2022-02-05", STORE, "4.00", 1), (2, "2020-01-01", 4, "2022-02-05", None, "8.00", 1)]
+    cube = sales_cube(sales_rows(spark, rows))
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Expand" in line and "customer_id" in line]
+    got = {(r.level, str(r.month), r.channel): (r.tickets, float(r.revenue), r.customers) for r in cube.collect() if r.level in ("", "month", "channel")}
+    assert got == {
+        ("", "None", None): (4, 15.0, 2),
+        ("month", "2022-01-01", None): (2, 3.0, 1),
+        ("month", "2022-02-01", None): (2, 12.0, 2),
+        ("channel", "None", STORE): (2, 5.0, 1),
+        ("channel", "None", ONLINE): (1, 2.0, 1),
+        ("channel", "None", None): (1, 8.0, 1),
+    }
