@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fidelis.operators.joins import dealt_by
 from fidelis.operators.materialize import materialize
 
 #: Month ends that the model learns from.
@@ -29,9 +30,12 @@ def monthly_activity(sales: DataFrame, until: str) -> DataFrame:
 
 
 def snapshots(activity: DataFrame, ends: list[str]) -> DataFrame:
-    """Features of each customer at each of the month ends by which they had bought, and ``bought``: in the month after."""
+    """Features of each customer at each of the month ends by which they had bought, and ``bought``: in the month after.
+
+    Customers are dealt out before their months repeat for each of the ends, so only single months move.
+    """
     days = F.explode(F.array(*(F.lit(e).cast("date") for e in ends)))
-    rows = activity.select("*", days.alias("end"))
+    rows = dealt_by(activity, "customer_id", rows=activity.count() * len(ends)).select("*", days.alias("end"))
     ago = F.months_between(F.trunc("end", "month"), "month").cast("int")  # -1 is the month after
     rows = rows.withColumn("ago", ago).where("ago >= -1")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fidelis.operators import propensity, retention
 from fidelis.plans import jobs
 from fidelis.plans.context import Analysis
+from tests.fixtures import STORE, sales_rows
 
 
 def test_merged_bitmaps_equal_those_of_all_sales(spark, data_root, monkeypatch):
@@ -46,3 +47,15 @@ def test_propensity_without_anything_to_learn_from(spark):
     rows = spark.createDataFrame([(1, "2023-04-02", 5.0)], "customer_id int, ticket_date string, amount double").withColumn("ticket_date", F.to_date("ticket_date"))
     assert [tuple(r) for r in propensity.next_month_propensity(rows).collect()] == [(1, pytest.approx(0.5))]
     assert propensity.next_month_propensity(rows.limit(0)).count() == 0
+
+
+def test_months_move_before_they_repeat_for_each_month_end(spark):
+    rows = sales_rows(spark, [(c, "2020-01-01", c, f"2023-0{1 + c % 4}-05", STORE, "1.00", 1) for c in range(1, 9)])
+    activity = propensity.monthly_activity(rows, "2023-04-30").localCheckpoint()
+    seen = propensity.snapshots(activity, ["2023-03-31", "2023-02-28"])
+    plan = seen._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate") < plan.index("Exchange")
+    assert {(r.customer_id, str(r.end), r.bought) for r in seen.collect()} == {
+        *((c, "2023-03-31", 0.0) for c in (1, 2, 4, 5, 6, 8)),
+        *((c, "2023-02-28", 0.0) for c in (1, 4, 5, 8)),
+    }
