@@ -111,3 +111,20 @@ def test_window_plan_has_no_python(spark, random_sales):
     _, sales = random_sales
     plan = recurrence.recurrence_history(sales)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("hot_key_rows", [5, 100, 1_000_000])
+def test_busy_customers_are_spread_by_day_with_the_same_result(random_sales, hot_key_rows):
+    rows, sales = random_sales
+    hist = recurrence.add_recurrence(sales.select(*recurrence.KEY), hot_key_rows=hot_key_rows).collect()
+    got = sorted(
+        ((r["customer_id"], r["ticket_date"], r["ticket_id"], r["gap_days"], r["next_month"]) for r in hist),
+        key=lambda r: (r[0], r[1], r[2], r[3] is not None, r[3] or 0, str(r[4])),
+    )
+    assert got == brute_history(rows)
+
+
+def test_purchases_are_sorted_once_and_not_joined_back(random_sales):
+    _, sales = random_sales
+    plan = recurrence.recurrence_history(sales)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
