@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fidelis.llm import bpe, exact_dedup, jobs, mixing, near_duplicates, toxicity
 from fidelis.llm.text import fresh_name
+from fidelis.operators.materialize import materialize
 from fidelis.session import shared_dir
 from fidelis.sources.tables import read_table
 
@@ -42,9 +43,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' token ids, checked by decoding them: round_trip tells whether the text came back."""
+    """The documents' token ids, checked by decoding them: round_trip tells whether the text came back.
+
+    The ids are written in between, since a task that encodes and decodes at once keeps two Python workers.
+    """
     tokens = jobs.tokenizer(spark)
-    decoded = bpe.decode_documents(bpe.encode_documents(docs.select("doc_id", "source", "text"), tokens), tokens, into="decoded")
+    encoded = materialize(bpe.encode_documents(docs.select("doc_id", "source", "text"), tokens), "token-ids")
+    decoded = bpe.decode_documents(encoded, tokens, into="decoded")
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", "source", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids", same.alias("round_trip"))
 

@@ -39,7 +39,9 @@ SHORT_PIECE = 64
 #: The rank of a pair of tokens that never merge.
 NO_MERGE = 1 << 30
 #: Words and pieces that a Python worker remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 50_000
+#: Characters of texts whose new words are learnt together.
+LEARNT_TOGETHER = 1 << 20
 #: Words that are merged side by side.
 SIDE_BY_SIDE = 50_000
 
@@ -120,9 +122,17 @@ class Encoder:
         self.byte_ids, self.merged = np.array(vocabulary.byte_ids), np.array(vocabulary.merged, np.int64)
 
     def encode_all(self, texts: list[str]) -> Iterator[list[int]]:
-        """The token ids of each whole text; new words are merged together first, which is faster."""
-        self._learn(texts)
-        return map(self.encode, texts)
+        """The token ids of each whole text; new words are merged together first, which is faster.
+
+        Texts are taken a few at a time, so what is remembered doesn't grow with their number.
+        """
+        start = size = 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= LEARNT_TOGETHER or end == len(texts):
+                some, start, size = texts[start:end], end, 0
+                self._learn(some)
+                yield from map(self.encode, some)
 
     def encode(self, text: str) -> list[int]:
         """The token ids of a whole text."""

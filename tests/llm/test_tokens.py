@@ -29,6 +29,17 @@ def test_ids_and_texts_equal_the_library(vocabulary):
         assert bpe.decode(vocabulary, ids, step=3) == text
 
 
+def test_remembered_words_stay_few_however_many_texts_come(vocabulary, monkeypatch):
+    """Texts of numbered words made up for the test."""
+    monkeypatch.setattr(bpe, "REMEMBERED", 500)
+    monkeypatch.setattr(bpe, "LEARNT_TOGETHER", 1000, raising=False)
+    texts = [" ".join(f"w{i}x{j}" for j in range(50)) for i in range(100)]
+    encoder, library = bpe.Encoder(vocabulary), LibraryTokenizer.from_file(FILE)
+    for text, ids in zip(texts, encoder.encode_all(texts), strict=True):
+        assert ids == library.encode(text, add_special_tokens=False).ids
+        assert len(encoder.words) < 1000
+
+
 def test_streamed_tokens_equal_those_of_the_whole_run(vocabulary):
     """Random small merge lists: what the transducer emits early is never changed by later bytes."""
     chance = random.Random(8)
