@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fidelis.llm import bpe, exact_dedup, jobs, mixing, near_duplicates, toxicity
-from fidelis.llm.text import fresh_name
+from fidelis.llm.text import fresh_name, text_or_empty
 from fidelis.operators.materialize import materialize
 from fidelis.session import shared_dir
 from fidelis.sources.tables import read_table
@@ -46,14 +46,20 @@ def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' token ids, checked by decoding them: round_trip tells whether the text came back.
 
     The ids are written in between, since a task that encodes and decodes at once keeps two Python workers.
+    Beside them stands each text's digest, so that the texts aren't written once more.
     """
     tokens = jobs.tokenizer(spark)
-    encoded = materialize(bpe.encode_documents(docs.select("doc_id", "source", "text"), tokens), "token-ids")
+    encoded = bpe.encode_documents(docs.select("doc_id", "source", "text"), tokens)
+    encoded = materialize(encoded.select("doc_id", "source", "token_ids", _digest("text").alias("digest")), "token-ids")
     decoded = bpe.decode_documents(encoded, tokens, into="decoded")
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    same = _digest("decoded") == F.col("digest")
     return decoded.select("doc_id", "source", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids", same.alias("round_trip"))
 
 
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(text_or_empty(text), 256))
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("exact dedup", drop_exact_copies),

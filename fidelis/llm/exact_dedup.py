@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fidelis.llm.text import fresh_name, text_or_empty
@@ -22,6 +22,8 @@ from fidelis.operators.materialize import materialize
 #: Texts with more copies than this are matched by a broadcast, of one small row for each such text:
 #: there are at most (number of documents / HOT_COPIES) of them.
 HOT_COPIES = 100_000
+#: Bits of the bitmap that tells which rows may be copies: 2 MB.
+MARKS = 1 << 24
 
 
 class DigestIndex:
@@ -86,15 +88,36 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_column: str = "doc_id",
     )
 
 
+def _mark(row_id: Column, digest: Column) -> Column:
+    return F.pmod(F.xxhash64(row_id, digest), F.lit(MARKS))
+
+
+def _is_marked(bits: str, mark: Column) -> Column:
+    """Whether the bitmap column ``bits`` of the mark's bucket holds ``mark``; a bucket without bitmap holds none."""
+    at = F.bitmap_bit_position(mark)
+    byte = F.conv(F.hex(F.substring(F.col(bits), (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return F.coalesce(F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1, F.lit(False))
+
+
 def drop_copies(docs: DataFrame, index: DigestIndex, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that :func:`deduplicate` keeps, with all their columns."""
+    """The rows of ``docs`` that :func:`deduplicate` keeps, with all their columns.
+
+    A bitmap of the copies, of at most :data:`MARKS` bits, is sent to all tasks. Rows without a mark there are no
+    copies and stay where they are; only the others are matched with the copies, which moves their texts.
+    """
     found = deduplicate(docs, index, id_column, text).where(~F.col("kept"))
     repeats = F.col(id_column).eqNullSafe(F.col("keep_id")).alias("repeats")
     copies = materialize(found.select(F.col(id_column).alias("copy_id"), F.col("text_sha256").alias("copy_digest"), repeats).distinct(), "exact-copies")
     digest = fresh_name([*docs.columns, *copies.columns], "digest")
     rows = docs.withColumn(digest, F.sha2(text_or_empty(text), 256))
     same = rows[id_column].eqNullSafe(copies["copy_id"]) & (rows[digest] == copies["copy_digest"])
-    kept = rows.join(copies, same, "left_anti")
+    bucket, bits = (fresh_name([*rows.columns, *copies.columns], n) for n in ("bucket", "bits"))
+    copied = copies.select(_mark(F.col("copy_id"), F.col("copy_digest")).alias("mark"))
+    bitmaps = copied.groupBy(F.bitmap_bucket_number("mark").alias(bucket)).agg(F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias(bits))
+    mark = _mark(rows[id_column], rows[digest])
+    checked = rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(mark) == F.col(bucket), "left")
+    kept = checked.where(~_is_marked(bits, mark)).select(rows.columns)
+    kept = kept.unionByName(checked.where(_is_marked(bits, mark)).join(copies, same, "left_anti").select(rows.columns))
     repeated = copies.where("repeats")
     if not repeated.isEmpty():
         kept = kept.unionByName(rows.join(repeated, same, "left_semi").dropDuplicates([id_column, digest]))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from fidelis.llm import exact_dedup
 from fidelis.llm import near_duplicates as near
 from fidelis.llm.exact_dedup import DigestIndex, deduplicate, drop_copies
 
@@ -70,3 +73,17 @@ def test_exact_duplicates_and_a_second_batch(spark, tmp_path):
     assert [r.doc_id for r in drop_copies(second, index).collect()] == [8]
     assert index.read().count() == 4 and drop_copies(first, index).count() == 3  # a repeated batch changes nothing
     assert deduplicate(first.limit(0), index).count() == 0 and near.near_duplicates(first.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("marks", [8, exact_dedup.MARKS])
+def test_rows_marked_by_chance_are_kept(spark, tmp_path, monkeypatch, marks):
+    """With 8 bits nearly every row is marked and has to be matched, with many hardly any but the copies."""
+    monkeypatch.setattr(exact_dedup, "MARKS", marks)
+    rows = [(i, f"text {i % 90}", "x", "y") for i in range(100)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    copies = spark.createDataFrame([(i, hashlib.sha256(f"text {i}".encode()).hexdigest()) for i in range(10)], "id bigint, digest string")
+    marked = copies.select(exact_dedup._mark(F.col("id"), F.col("digest")).alias("mark"))
+    bitmaps = marked.groupBy(F.bitmap_bucket_number("mark").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
+    found = marked.join(bitmaps, F.bitmap_bucket_number("mark") == F.col("bucket")).where(exact_dedup._is_marked("bits", F.col("mark")))
+    assert found.count() == 10
+    assert sorted(r.doc_id for r in drop_copies(docs, DigestIndex(spark, f"file://{tmp_path}/index", buckets=3)).collect()) == list(range(10, 100))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from fidelis.operators.materialize import materialize
 
 
 def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path):
@@ -24,3 +25,12 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, tmp_path):
     assert kept - {502, 503, 504} == {*range(1, 120), 500}  # of equal texts the last id stays, of near copies the first
     assert len(kept & {502, 503, 504}) <= 1 and all(r.round_trip for r in found)
     assert all(r.n_tokens == len(r.token_ids) for r in found)
+
+
+def test_texts_are_not_written_beside_their_token_ids(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(corpus_pipeline, "materialize", lambda df, label: written.append(df.columns) or materialize(df, label))
+    docs = spark.createDataFrame([(1, "one  text\u00e9", "x"), (2, None, None), (3, "", "x")], "doc_id bigint, text string, source string")
+    found = corpus_pipeline.tokenise(spark, docs, "").collect()
+    assert len(found) == 3 and all(r.round_trip for r in found)
+    assert written == [["doc_id", "source", "token_ids", "digest"]]
