@@ -6,7 +6,8 @@ import datetime as dt
 
 import pytest
 
-from fidelis.operators import value
+from fidelis.operators import joins, value
+from fidelis.operators.customer360 import customer_360
 from tests.fixtures import STORE, sales_rows
 
 
@@ -57,3 +58,11 @@ def test_rfm_features(window_sales):
     got = {r["customer_id"]: r for r in value.rfm_features(window_sales).collect()}
     assert got[1]["recency_days"] == 0 and got[1]["frequency"] == 3 and got[1]["total_spend"] == 30.0
     assert got[3]["recency_days"] == (dt.date(2023, 5, 31) - dt.date(2022, 5, 31)).days
+
+
+def test_customers_are_joined_in_as_many_tasks_as_they_need(spark, monkeypatch):
+    rows = [(c, "2020-01-01", 2 * c + i, day, STORE, "10", 1) for c in range(100) for i, day in enumerate(("2022-07-01", "2022-07-11"))]
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    wide = customer_360(sales_rows(spark, rows))
+    assert wide.rdd.getNumPartitions() == 10
+    assert sorted((r.customer_id, r.tickets, r.total_spend, r.mean_gap) for r in wide.collect()) == [(c, 2, 20.0, 10.0) for c in range(100)]
