@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from fidelis.operators import cleaning, current_state, sales
+from fidelis.operators import cleaning, current_state, joins, sales
 from tests.fixtures import ONLINE, STORE, tables
 
 
@@ -109,6 +109,17 @@ def test_salted_join_equals_plain_join(spark):
     assert plain == salted
 
 
+def test_sales_are_joined_in_as_many_tasks_as_their_rows_need(spark, monkeypatch):
+    t = tables(spark)
+    members = cleaning.clean_members(t.members, t.country_rules)
+    receipts = cleaning.clean_receipts(t.receipts)
+    before = sorted(tuple(r) for r in sales.build_sales(members, receipts).collect())
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1)
+    joined = sales.build_sales(members, receipts, hot_key_rows=1)
+    assert joined.rdd.getNumPartitions() == members.count() + receipts.count() > 4
+    assert sorted(tuple(r) for r in joined.collect()) == before
+
+
 def test_receipt_current_state_keeps_latest_export(spark):
     t0 = dt.datetime(2023, 1, 1)
     t1 = dt.datetime(2023, 1, 5)
